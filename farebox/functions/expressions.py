@@ -110,6 +110,18 @@ def normalise_base(c: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from start to end of two wall-clock timestamps (NULL if either is)."""
-    return (F.unix_micros(col_or_name(end).cast("timestamp"))
-            - F.unix_micros(col_or_name(start).cast("timestamp"))) / F.lit(1_000_000)
+    """Whole seconds from start to end of two wall-clock timestamps (NULL if either is).
+
+    Computed on the wall-clock values themselves, so no session time zone or daylight
+    saving change enters the difference.
+    """
+    return F.timestamp_diff("SECOND", col_or_name(start), col_or_name(end))
+
+
+def iso_weekday(ts: Column | str) -> Column:
+    """ISO day of the week, 1 Monday to 7 Sunday."""
+    return (F.weekday(col_or_name(ts)) + 1).cast("int")
+
+
+def days_in_month(month: Column | str) -> Column:
+    return F.dayofmonth(F.last_day(col_or_name(month).cast("date")))

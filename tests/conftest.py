@@ -64,18 +64,19 @@ def duck_for(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(v):
+    """A comparable form of one value: floats stay floats, the rest become text."""
     if v is None:
         return "NULL"
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NULL"
-        return f"{v:.7g}"
+        return "NULL" if math.isnan(v) else v
     if isinstance(v, Decimal):
         return str(v.quantize(Decimal("1e-9")))
     if isinstance(v, pd.Timestamp):
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if hasattr(v, "isoformat"):
-        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
+        if hasattr(v, "hour"):
+            return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+        return v.isoformat()
     if isinstance(v, bool):
         return str(v)
     try:
@@ -88,8 +89,24 @@ def _canon(v):
     return str(v)
 
 
+def _sort_key(row):
+    return tuple(("", f"{v:.4g}") if isinstance(v, float) else (v, "") for v in row)
+
+
 def canonical_rows(rows) -> list[tuple]:
-    return sorted(tuple(_canon(v) for v in r) for r in rows)
+    return sorted((tuple(_canon(v) for v in r) for r in rows), key=_sort_key)
+
+
+def rows_match(a, b, rel: float = 1e-6) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df) -> list[tuple]:
@@ -106,6 +123,6 @@ def assert_same(df, sql: str, root: str, columns: bool = True):
         assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert len(got) == len(expected), (len(got), len(expected))
     g, e = canonical_rows(got), canonical_rows(expected)
-    if g != e:
-        diff = [(a, b) for a, b in zip(g, e) if a != b][:5]
+    if not all(rows_match(a, b) for a, b in zip(g, e)):
+        diff = [(a, b) for a, b in zip(g, e) if not rows_match(a, b)][:5]
         raise AssertionError(f"rows differ, first differences: {diff}")
