@@ -56,3 +56,14 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
 def monthly_zone_revenue_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue per pickup zone name and service, from the corrected fact."""
     return models.mart(Tables(spark, root), corrected=True)
+
+
+def build_serving_models(spark: SparkSession, root: str, corrected: bool = False,
+                         environment: str = "prod", out_root: str | None = None) -> DataFrame:
+    """Build the serving layer under a new folder and run the checks; raises
+    ``BuildFailed`` after writing when an error-severity check fails."""
+    from ..plans import build
+    from ..session import work_dir
+    out_root = out_root or work_dir(spark, "serving")
+    return build.build_serving_models(spark, Tables(spark, root), out_root, corrected,
+                                      environment)
