@@ -117,3 +117,35 @@ FROM ({_CURRENT_FHV}) c
 LEFT JOIN (SELECT CAST(locationid AS BIGINT) AS id, min(borough) AS borough FROM zone_lookup
            WHERE locationid IS NOT NULL GROUP BY 1) z ON c.PUlocationID = z.id
 GROUP BY 1, 2"""
+
+
+def _classified(service: str) -> str:
+    p = _PICKUP[service]
+    green = service == "green"
+    order = [f"{p[:4]}_dropoff_datetime", "PULocationID", "DOLocationID", "RatecodeID",
+             "store_and_fwd_flag", "passenger_count", "trip_distance"]
+    if green:
+        order.append("trip_type")
+    order += ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+              "improvement_surcharge", "total_amount", "payment_type", "congestion_surcharge",
+              "source_file", "load_id"]
+    order_sql = ", ".join(f"{c} ASC NULLS LAST" for c in order)
+    ids = "(SELECT CAST(locationid AS BIGINT) FROM zone_lookup WHERE locationid IS NOT NULL)"
+    return f"""
+    SELECT '{service}' AS taxitype,
+      CASE WHEN VendorID IS NULL THEN 'null_vendor'
+           WHEN PULocationID IS NULL OR PULocationID NOT IN {ids} THEN 'unknown_pickup_zone'
+           WHEN DOLocationID IS NULL OR DOLocationID NOT IN {ids} THEN 'unknown_dropoff_zone'
+           WHEN payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6)
+             THEN 'bad_payment_type'
+           WHEN rn > 1 THEN 'duplicate_key'
+           ELSE 'accepted' END AS reason
+    FROM (SELECT *, CASE WHEN VendorID IS NOT NULL THEN
+                   row_number() OVER (PARTITION BY VendorID, {p} ORDER BY {order_sql}) END AS rn
+          FROM ({current_rows_sql(service + '_trips')}) c) r"""
+
+
+VALIDATE_AND_QUARANTINE_TRIPS_SQL = f"""
+SELECT taxitype, reason, count(*) AS row_count
+FROM ({_classified('green')} UNION ALL {_classified('yellow')}) x
+GROUP BY 1, 2"""

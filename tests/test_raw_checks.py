@@ -100,3 +100,10 @@ def test_classify_hand_rows(spark):
     got = sorted(r.reason for r in rc.classify_trips(df, zones, rc.YELLOW).collect())
     assert got == sorted(["accepted", "duplicate_key", "null_vendor", "unknown_pickup_zone",
                           "accepted", "bad_payment_type"])
+
+
+@pytest.mark.parametrize("root_name", ["root_small", "root_odd"])
+def test_quarantine_counts_match_reference_sql(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    assert_same(jobs.validate_and_quarantine_trips(spark, root),
+                sql.VALIDATE_AND_QUARANTINE_TRIPS_SQL, root)
