@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.expressions import file_month, file_year
 from ..operators.joins import is_small, maybe_broadcast
 from ..plans import serving, staging
 from ..sources import lake as lake_io
 from .common import VersionedTable, read_arrivals
 
-MANIFEST_COLUMNS = ["source_file", "load_id", "landed_at"]
+MANIFEST_COLUMNS = ["source_file", "load_id", "landed_at", "pickup_months"]
 
 
 def _newer_loads(batch: DataFrame, landed: DataFrame, manifest: DataFrame | None) -> DataFrame:
@@ -38,22 +39,33 @@ def _newer_loads(batch: DataFrame, landed: DataFrame, manifest: DataFrame | None
     cmp = best.join(held, "source_file", "left")
     newer = (F.col("held_load").isNull()
              | (F.struct("landed_at", "load_id") > F.struct("held_at", "held_load")))
-    return cmp.where(newer).select(*MANIFEST_COLUMNS)
+    return cmp.where(newer).select("source_file", "load_id", "landed_at")
 
 
 def land_batch(batch: DataFrame, batch_id: int, service: str, landed: DataFrame,
                lake_root: str, manifest: VersionedTable) -> tuple[DataFrame, DataFrame | None]:
-    """Land a batch's newer loads; returns (winning loads, manifest before the batch)."""
+    """Land a batch's newer loads; returns (winning loads, manifest before the batch).
+
+    The manifest also records the pickup months each landed load holds (a set bounded
+    by the calendar), so later batches can find the files of a month without reading
+    the lake.
+    """
     before = manifest.latest_before(batch_id)
-    winners = _newer_loads(batch, landed, before).persist()
-    rows = batch.join(F.broadcast(winners.select("source_file", "load_id")),
-                      ["source_file", "load_id"], "left_semi")
+    winners = _newer_loads(batch, landed, before.drop("pickup_months")
+                           if before is not None else None)
+    keys = winners.select("source_file", "load_id")
+    rows = batch.join(maybe_broadcast(keys, is_small(keys)), ["source_file", "load_id"],
+                      "left_semi")
     lake_io.write_lake(lake_io.with_file_partitions(lake_io.typed(rows, service)), lake_root)
+    pickup = staging.SERVICES[service].pickup
+    months = (rows.groupBy("source_file", "load_id")
+              .agg(F.collect_set(_month_date(pickup)).alias("pickup_months")))
+    winners = winners.join(months, ["source_file", "load_id"], "left")
     after = winners if before is None else (
         before.join(winners.select("source_file"), "source_file", "left_anti")
         .unionByName(winners))
     manifest.write(after.select(*MANIFEST_COLUMNS), batch_id)
-    return winners, before
+    return manifest.read(batch_id).join(keys, ["source_file", "load_id"], "left_semi"), before
 
 
 def stream_files_to_lake(spark: SparkSession, arrivals: str, schema, service: str,
@@ -76,11 +88,6 @@ def _month_date(pickup: str):
     return F.trunc(F.col(pickup).cast("date"), "MM")
 
 
-def _months_of(df: DataFrame, pickup: str) -> list:
-    """Distinct pickup months (first days, as dates) of a batch: bounded by the calendar."""
-    return [r.m for r in df.select(_month_date(pickup).alias("m")).distinct().collect()]
-
-
 def stream_monthly_zone_revenue(spark: SparkSession, arrivals: str, schema, service: str,
                                 landed: DataFrame, zones: DataFrame, lake_root: str,
                                 mart_root: str, checkpoint: str,
@@ -101,28 +108,30 @@ def stream_monthly_zone_revenue(spark: SparkSession, arrivals: str, schema, serv
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior = manifest.latest_before(batch_id)
-        replaced_months = []
-        if prior is not None:
-            held = prior.select("source_file").collect()
-            files = [r.source_file for r in held]
-            lake_rows = (lake_io.read_service(spark, lake_root, service)
-                         if files else None)
-            if lake_rows is not None:
-                touched = batch.select("source_file").distinct().collect()
-                names = [r.source_file for r in touched if r.source_file in set(files)]
-                if names:
-                    replaced_months = _months_of(
-                        lake_rows.where(F.col("source_file").isin(names)), spec.pickup)
         winners, _ = land_batch(batch, batch_id, service, landed, lake_root, manifest)
-        new_rows = batch.join(F.broadcast(winners.select("source_file", "load_id")),
-                              ["source_file", "load_id"], "left_semi")
-        months = sorted(set(_months_of(new_rows, spec.pickup)) | set(replaced_months))
+        touched = winners.select("source_file", "pickup_months")
+        if prior is not None:
+            replaced = prior.join(winners.select("source_file"), "source_file", "left_semi")
+            touched = touched.unionByName(replaced.select("source_file", "pickup_months"))
+        months = sorted(r.m for r in touched.select(F.explode("pickup_months").alias("m"))
+                        .distinct().collect())
         previous = mart.latest_before(batch_id)
         if not months:
             if previous is not None:
                 mart.write(previous, batch_id)
             return
-        lake_rows = (lake_io.read_service(spark, lake_root, service)
+        # Files holding any affected month, from the manifest: their month partitions
+        # are the only lake folders read.
+        holders = (manifest.read(batch_id)
+                   .where(F.arrays_overlap("pickup_months",
+                                           F.array(*[F.lit(m) for m in months])))
+                   .select(file_year("source_file").alias("y"),
+                           file_month("source_file").alias("mo")).distinct().collect())
+        parts = [(r.y, r.mo) for r in holders]
+        part_filter = F.lit(False)
+        for y, mo in parts:
+            part_filter = part_filter | ((F.col("year") == y) & (F.col("month") == mo))
+        lake_rows = (lake_io.read_service(spark, lake_root, service).where(part_filter)
                      .where(_month_date(spec.pickup).isin(months)))
         staged = staging.shape_staged(staging.kept_rows(lake_rows, spec), spec)
         empty = staged.limit(0)
