@@ -32,16 +32,23 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     )
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session has no ``spark.checkpoint.dir`` to write checkpoints to."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; if the session has none, set a fresh
-    temporary folder (suitable for local runs only) and use that.
+    Read from ``spark.checkpoint.dir``. A local session without one (a laptop, a
+    test) gets a fresh temporary folder; a cluster session without one is an error,
+    since a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="farebox-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -54,3 +61,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def size_for_input(spark: SparkSession, input_bytes: int,
+                   target_partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """Size shuffles and scan splits for an input of ``input_bytes``.
+
+    Sets ``spark.sql.shuffle.partitions`` so that an average shuffle partition holds
+    about ``target_partition_bytes`` of the input (adaptive execution then coalesces
+    small ones and splits skewed ones), caps scan splits at 256 MB, and keeps the
+    advisory post-shuffle size at 128 MB so partitions fit executor memory without
+    spilling. Returns the partition count. Example: 100 TB gives about 400,000.
+    """
+    partitions = max(8, -(-input_bytes // target_partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    return partitions
