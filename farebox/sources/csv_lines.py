@@ -73,35 +73,41 @@ def parse_value(v: Column, spark_type: str) -> Column:
     return v
 
 
-def field(name: str) -> Column:
-    """The raw text of column ``name`` in this line, found by the header's names."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-
-
 def classify_lines(lines: DataFrame, columns=YELLOW_CSV_COLUMNS) -> DataFrame:
-    """Every line with its typed values and ``reason`` (NULL for a data record)."""
+    """Every line with its typed values and ``reason`` (NULL for a data record).
+
+    The declared columns' texts are gathered once per line into an array, by header
+    name (``transform`` over the column names), with NULL markers already NULL; each
+    typed column is then a small lookup and parse of one element, which keeps the
+    generated code of the stage compact.
+    """
     rows = with_headers(clean_lines(lines))
-    parsed, failed = [], []
-    for name, spark_type in columns:
-        raw = field(name)
-        value = F.when(~is_null_text(raw), parse_value(raw, spark_type))
-        parsed.append(value.cast(spark_type).alias(name))
-        failed.append(~is_null_text(raw) & value.isNull())
+    names = [n for n, _ in columns]
+    name_array = F.array(*[F.lit(n) for n in names])
+    positions = F.transform(name_array,
+                            lambda n: F.array_position(F.col("header"), n).cast("int"))
+    raw = F.transform(positions, lambda p: F.when(p > 0, F.try_element_at(F.col("fields"), p)))
+    cleaned = F.transform(raw, lambda v: F.when(~is_null_text(v), v))
+    # A one-row ``inline`` makes the gathered texts a real column: later expressions
+    # read it instead of re-evaluating the array per reference.
+    gathered = rows.select("file_name", "line_no", "line", "text", "header_text", "fields",
+                           "header", F.inline(F.array(F.struct(
+                               cleaned.alias("_v"),
+                               F.exists(positions, lambda p: p == 0).alias("_missing")))))
+    typed = gathered.select(
+        "*", *[parse_value(F.col("_v")[i], t).cast(t).alias(n)
+               for i, (n, t) in enumerate(columns)])
     any_failed = F.lit(False)
-    for f in failed:
-        any_failed = any_failed | F.coalesce(f, F.lit(True))
-    missing_column = F.lit(False)
-    for name, _ in columns:
-        missing_column = missing_column | (F.array_position(F.col("header"), F.lit(name)) == 0)
+    for i, n in enumerate(names):
+        any_failed = any_failed | (F.col("_v")[i].isNotNull() & F.col(n).isNull())
     reason = (F.when(F.col("line_no") == 1, "header")
               .when(F.col("header").isNull(), "no_header")
               .when(F.col("text") == "", "empty")
               .when(F.col("text") == F.col("header_text"), "repeated_header")
-              .when(missing_column, "header_missing_column")
+              .when(F.col("_missing"), "header_missing_column")
               .when(F.size("fields") != F.size("header"), "field_count")
               .when(any_failed, "unparsable"))
-    return rows.select("file_name", "line_no", "line", *parsed, reason.alias("reason"))
+    return typed.select("file_name", "line_no", "line", *names, reason.alias("reason"))
 
 
 def scan_records(lines: DataFrame, columns=YELLOW_CSV_COLUMNS) -> DataFrame:

@@ -13,11 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 TRIP_TABLES = {"yellow": "yellow_trips", "green": "green_trips", "fhv": "fhv_trips"}
 
+# Tables whose rows cost much CPU each (text parsing): spread when they arrive in
+# too few splits. Trip tables are not: their first step is a light filter before a
+# shuffle, and spreading them would only add a shuffle.
+CPU_HEAVY_TABLES = {"trip_csv_lines"}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task, so all
+    work before the first shuffle would run on one core; a round-robin repartition to
+    the default parallelism fixes that. Large inputs already have many splits and are
+    returned unchanged, so this never adds a shuffle of big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Tables:
     """Lazy handles on the input tables under ``root``."""
@@ -28,7 +47,8 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            self._cache[name] = spread(df) if name in CPU_HEAVY_TABLES else df
         return self._cache[name]
 
     def trips(self, service: str) -> DataFrame:
