@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import models, serving, staging
+from ..plans import build, models, serving, staging
+from ..session import work_dir
 from ..sources.tables import Tables
 
 
@@ -62,8 +63,6 @@ def build_serving_models(spark: SparkSession, root: str, corrected: bool = False
                          environment: str = "prod", out_root: str | None = None) -> DataFrame:
     """Build the serving layer under a new folder and run the checks; raises
     ``BuildFailed`` after writing when an error-severity check fails."""
-    from ..plans import build
-    from ..session import work_dir
     out_root = out_root or work_dir(spark, "serving")
     return build.build_serving_models(spark, Tables(spark, root), out_root, corrected,
                                       environment)

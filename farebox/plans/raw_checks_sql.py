@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .serving_sql import STAGED_GREEN_SQL, STAGED_YELLOW_SQL, current_rows_sql
+from .serving_sql import STAGED_GREEN_SQL, STAGED_YELLOW_SQL, current_rows_sql, dedup_order_sql
 
 _M = "DECIMAL(38,9)"
 _STAGED_BOTH = f"""(
@@ -49,15 +49,7 @@ STRAY_PICKUP_DATES_SQL = "\nUNION ALL\n".join(_stray(s) for s in ("yellow", "gre
 
 def _reconcile(service: str) -> str:
     p = _PICKUP[service]
-    green = service == "green"
-    order = [f"{p[:4]}_dropoff_datetime", "PULocationID", "DOLocationID", "RatecodeID",
-             "store_and_fwd_flag", "passenger_count", "trip_distance"]
-    if green:
-        order.append("trip_type")
-    order += ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
-              "improvement_surcharge", "total_amount", "payment_type", "congestion_surcharge",
-              "source_file", "load_id"]
-    order_sql = ", ".join(f"{c} ASC NULLS LAST" for c in order)
+    order_sql = dedup_order_sql(service)
     return f"""
     SELECT '{service}' AS service, r.source_file, r.raw_rows,
            coalesce(l.lake_rows, 0) AS lake_rows, coalesce(l.null_vendor_rows, 0) AS null_vendor_rows,
@@ -121,15 +113,7 @@ GROUP BY 1, 2"""
 
 def _classified(service: str) -> str:
     p = _PICKUP[service]
-    green = service == "green"
-    order = [f"{p[:4]}_dropoff_datetime", "PULocationID", "DOLocationID", "RatecodeID",
-             "store_and_fwd_flag", "passenger_count", "trip_distance"]
-    if green:
-        order.append("trip_type")
-    order += ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
-              "improvement_surcharge", "total_amount", "payment_type", "congestion_surcharge",
-              "source_file", "load_id"]
-    order_sql = ", ".join(f"{c} ASC NULLS LAST" for c in order)
+    order_sql = dedup_order_sql(service)
     ids = "(SELECT CAST(locationid AS BIGINT) FROM zone_lookup WHERE locationid IS NOT NULL)"
     return f"""
     SELECT '{service}' AS taxitype,

@@ -32,18 +32,25 @@ def payment_label_sql(col: str) -> str:
             f"WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknowns' WHEN 6 THEN 'Voided trip' END")
 
 
-def staged_sql(service: str) -> str:
-    """Staging of one service: latest loads, vendor present, first row per key."""
+def dedup_order_sql(service: str) -> str:
+    """The staging tie-break order of one service, ascending with NULLs last."""
     green = service == "green"
     p = "lpep" if green else "tpep"
-    table = f"{service}_trips"
     order = [f"{p}_dropoff_datetime", "PULocationID", "DOLocationID", "RatecodeID",
              "store_and_fwd_flag", "passenger_count", "trip_distance"]
     if green:
         order.append("trip_type")
     order += _MONEY_COLS[:7] + ["payment_type", "congestion_surcharge", "source_file",
                                 "load_id"]
-    order_sql = ", ".join(f"{c} ASC NULLS LAST" for c in order)
+    return ", ".join(f"{c} ASC NULLS LAST" for c in order)
+
+
+def staged_sql(service: str) -> str:
+    """Staging of one service: latest loads, vendor present, first row per key."""
+    green = service == "green"
+    p = "lpep" if green else "tpep"
+    table = f"{service}_trips"
+    order_sql = dedup_order_sql(service)
     trip_type = "CAST(trip_type AS BIGINT)" if green else "CAST(1 AS BIGINT)"
     desc_name = "payment_desc" if green else "payment_type_description"
     money = ",\n      ".join(f"CAST({c} AS {_MONEY}) AS {c}" for c in _MONEY_COLS[:7])
