@@ -75,3 +75,30 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+
+
+class UpdateLog:
+    """Result of an update-mode aggregation kept as a log of changed rows.
+
+    Batch ``b`` writes only the groups whose values changed, to ``<root>/batch=<b>``
+    (replaced if the batch is replayed); the current result holds, per key, the row
+    of the highest batch. Each batch costs in proportion to what changed, not to the
+    size of the result.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def current(self) -> DataFrame:
+        from pyspark.sql import Window
+        from pyspark.sql import functions as F
+        log = self.spark.read.parquet(self.root)
+        values = [c for c in log.columns if c != "batch"]
+        w = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
+        return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                .select(*values))

@@ -7,8 +7,9 @@
   late_trip_alerts     rows far behind the stream's event-time watermark
 
 No row is dropped as late: windowed counts and sessions keep their state (RocksDB,
-in the checkpoint) and are re-emitted whole each batch into a versioned result, so
-the final version counts every row whatever its arrival order.
+in the checkpoint), so the result counts every row whatever its arrival order.
+Counts are emitted in update mode into a log of changed rows; sessions, which Spark
+emits only in complete mode, are re-emitted whole into a versioned result.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.expressions import ACCEPTED_PAYMENT_TYPES, normalise_base
 from ..operators.joins import is_small, maybe_broadcast
-from .common import VersionedTable, use_rocksdb_state
+from .common import UpdateLog, VersionedTable, use_rocksdb_state
 
 
 def _start(df: DataFrame, handle, checkpoint: str, mode: str = "update",
@@ -35,9 +36,23 @@ def _to_versions(table: VersionedTable):
     return handle
 
 
+HOURLY_KEYS = ["window_start", "PULocationID"]
+MONITOR_KEYS = ["source_file"]
+
+
+def _to_log(log: UpdateLog):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+    return handle
+
+
 def hourly_zone_pickups(yellow: DataFrame, green: DataFrame, out_root: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pickups per zone and pickup hour, split by service (complete counts per batch)."""
+    """Pickups per zone and pickup hour, split by service.
+
+    Update mode: each batch emits the (hour, zone) groups it changed with their new
+    totals into an ``UpdateLog`` at ``out_root``; ``UpdateLog.current`` is the result.
+    """
     use_rocksdb_state(yellow.sparkSession)
     rows = (yellow.select(F.col("tpep_pickup_datetime").alias("pickup"), "PULocationID",
                           F.lit("yellow").alias("service"))
@@ -48,8 +63,8 @@ def hourly_zone_pickups(yellow: DataFrame, green: DataFrame, out_root: str,
                 F.count(F.when(F.col("service") == "green", 1)).alias("green_pickups"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "PULocationID", "yellow_pickups", "green_pickups"))
-    table = VersionedTable(yellow.sparkSession, out_root)
-    return _start(agg, _to_versions(table), checkpoint, "complete", available_now)
+    log = UpdateLog(yellow.sparkSession, out_root, HOURLY_KEYS)
+    return _start(agg, _to_log(log), checkpoint, "update", available_now)
 
 
 def dedup_trips(yellow: DataFrame, out_path: str, checkpoint: str,
@@ -87,7 +102,8 @@ def base_sessions(fhv: DataFrame, out_root: str, checkpoint: str, gap: str = "30
 
 def quality_monitor(yellow: DataFrame, green: DataFrame, zones: DataFrame, out_root: str,
                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running failure counts per landed file (stream-static joins to the zone ids)."""
+    """Running failure counts per landed file (stream-static joins to the zone ids),
+    emitted in update mode into an ``UpdateLog`` at ``out_root``."""
     use_rocksdb_state(yellow.sparkSession)
     cols = ["source_file", "VendorID", "PULocationID", "DOLocationID", "payment_type"]
     rows = yellow.select(*cols).unionByName(green.select(*cols))
@@ -108,8 +124,8 @@ def quality_monitor(yellow: DataFrame, green: DataFrame, zones: DataFrame, out_r
         .alias("unknown_dropoff_zone"),
         F.count(F.when(pay.isNotNull() & ~pay.isin(ACCEPTED_PAYMENT_TYPES), 1))
         .alias("bad_payment_type"))
-    table = VersionedTable(yellow.sparkSession, out_root)
-    return _start(agg, _to_versions(table), checkpoint, "complete", available_now)
+    log = UpdateLog(yellow.sparkSession, out_root, MONITOR_KEYS)
+    return _start(agg, _to_log(log), checkpoint, "update", available_now)
 
 
 def late_trip_alerts(rows: DataFrame, pickup: str, out_root: str, state_root: str,

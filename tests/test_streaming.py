@@ -62,3 +62,15 @@ def test_stream_dedup_and_sessions(spark):
                  for r in VersionedTable(spark, f"{work}/out").latest().collect())
     assert got == [("B1", "2019-03-01 08:00:00", "2019-03-01 08:32:00", 3),
                    ("B1", "2019-03-01 09:00:00", "2019-03-01 09:30:00", 1)]
+
+
+def test_update_log_keeps_latest_row_per_key(spark):
+    from farebox.streaming.common import UpdateLog
+    root = tempfile.mkdtemp(prefix="updates-")
+    log = UpdateLog(spark, root, ["k"])
+    log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], "k string, n long"), 0)
+    log.write(spark.createDataFrame([("a", 3), (None, 6)], "k string, n long"), 1)
+    log.write(spark.createDataFrame([("b", 2)], "k string, n long"), 2)
+    log.write(spark.createDataFrame([("b", 2)], "k string, n long"), 2)
+    got = sorted((r.k or "", r.n) for r in log.current().collect())
+    assert got == [("", 6), ("a", 3), ("b", 2)]
