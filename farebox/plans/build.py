@@ -32,7 +32,13 @@ class BuildFailed(quality.QualityCheckFailed):
 
 
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table."""
+    """Replace the table at ``path`` with ``df`` and return the stored table.
+
+    A partitioned table is rebalanced on its partition columns first, so each
+    partition is written as a few right-sized files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
               .option("compression", "snappy"))
     if partition_by:

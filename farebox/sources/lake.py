@@ -61,8 +61,13 @@ def with_file_partitions(df: DataFrame, file_col: str = "source_file") -> DataFr
 
 
 def write_lake(rows: DataFrame, lake_root: str) -> None:
-    """Write rows (with partition columns) replacing only the months they cover."""
-    (rows.sortWithinPartitions(*PARTITION_COLUMNS)
+    """Write rows (with partition columns) replacing only the months they cover.
+
+    Rows are rebalanced on the partition columns first, so a month becomes a few
+    right-sized files (a large month split over several tasks) rather than one small
+    file per scan task.
+    """
+    (rows.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")

@@ -41,7 +41,8 @@ def write_warehouse(spark: SparkSession, lake_root: str, service: str, wh_root:
     """Rebuild one service's day-partitioned warehouse table; return its folder."""
     path = f"{wh_root}/{service}_tripdata"
     rows = warehouse_rows(external_table(spark, lake_root, service), service)
-    (rows.sortWithinPartitions("pickup_day", *CLUSTER_BY[service])
+    (rows.hint("rebalance", "pickup_day")
+     .sortWithinPartitions("pickup_day", *CLUSTER_BY[service])
      .write.mode("overwrite").option("compression", "snappy")
      .partitionBy("pickup_day").parquet(path))
     return path
