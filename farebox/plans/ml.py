@@ -29,7 +29,7 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col("pickup_datetime") < cut), df.where(F.col("pickup_datetime") >= cut)
 
 
-def _gbt_pipeline(features: list[str], label: str, max_iter: int = 40,
+def _gbt_pipeline(features: list[str], label: str, max_iter: int = 20,
                   max_depth: int = 6) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="service_type", outputCol="service_index",
