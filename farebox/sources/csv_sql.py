@@ -86,3 +86,25 @@ SELECT file_name, position, column_name,
                      AND TRY_CAST(value AS TIMESTAMP) IS NOT NULL)) THEN 'timestamp_ntz'
        ELSE 'string' END AS inferred_type
 FROM cells GROUP BY 1, 2, 3"""
+
+
+def _reasons() -> str:
+    values, bads = [], []
+    for name, t in YELLOW_CSV_COLUMNS:
+        v, b = _value(name, t)
+        bads.append(b)
+    missing = " OR ".join(f"list_position(header, '{n}') IS NULL" for n, _ in YELLOW_CSV_COLUMNS)
+    return f"""
+    SELECT file_name, line_no, line,
+      CASE WHEN line_no = 1 THEN 'header'
+           WHEN header IS NULL THEN 'no_header'
+           WHEN text = '' THEN 'empty'
+           WHEN text = header_text THEN 'repeated_header'
+           WHEN {missing} THEN 'header_missing_column'
+           WHEN len(fields) <> len(header) THEN 'field_count'
+           WHEN {' OR '.join(bads)} THEN 'unparsable' END AS reason
+    FROM ({_LINES}) x"""
+
+
+CSV_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({_reasons()}) r WHERE reason IS NOT NULL"""

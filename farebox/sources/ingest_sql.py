@@ -65,3 +65,22 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
        mta_tax AS MTA_tax, improvement_surcharge AS Improvement_surcharge,
        tip_amount AS Tip_amount, tolls_amount AS Tolls_amount, total_amount AS Total_amount
 FROM ({current_rows_sql('yellow_trips')}) c"""
+
+BACKFILL_REPORT_SQL = """
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS period
+  FROM generate_series(DATE '2019-01-01', DATE '2021-07-01', INTERVAL 1 MONTH) AS g(m)),
+expected AS (
+  SELECT s.service, m.period, s.service || '_tripdata_' || m.period || '.csv.gz' AS file_name
+  FROM (VALUES ('yellow'), ('green'), ('fhv')) AS s(service), months m),
+attempts AS (
+  SELECT file_name, arg_max(load_id, (landed_at, load_id)) AS load_id FROM landed_files
+  WHERE status IN ('ok', 'partial') GROUP BY 1),
+counts AS (
+  SELECT load_id, count(*) AS row_count FROM (
+    SELECT load_id FROM yellow_trips UNION ALL SELECT load_id FROM green_trips
+    UNION ALL SELECT load_id FROM fhv_trips) t GROUP BY 1)
+SELECT e.service, e.period, e.file_name,
+       CASE WHEN a.load_id IS NOT NULL THEN 'loaded' ELSE 'missing' END AS status,
+       a.load_id, coalesce(c.row_count, 0) AS row_count
+FROM expected e LEFT JOIN attempts a USING (file_name) LEFT JOIN counts c ON c.load_id = a.load_id"""

@@ -109,3 +109,9 @@ def test_csv_files_round_trip(spark):
                                    csv_files.service_schema("yellow"))
     assert spark.read.parquet(out).count() == 2
     assert {r.rows for r in csv_files.record_counts(df).collect()} == {2}
+
+
+@pytest.mark.parametrize("root_name", ["root_small", "root_odd"])
+def test_quarantine_matches_reference_sql(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    assert_same(jobs.csv_quarantine(spark, root), sql.CSV_QUARANTINE_SQL, root)

@@ -152,3 +152,7 @@ def test_warehouse_files_sorted_by_vendor(spark, root_small):
         non_null = [v for v in vendors if v is not None]
         assert non_null == sorted(non_null)
     assert "ehail_fee" not in warehouse.read_warehouse(spark, wh_root, "green").columns
+
+
+def test_backfill_report_matches_reference_sql(spark, root_small):
+    assert_same(jobs.backfill_report(spark, root_small), sql.BACKFILL_REPORT_SQL, root_small)
