@@ -130,10 +130,11 @@ def _wider(a: DataType, b: DataType) -> DataType:
 def read_drifting(spark: SparkSession, service_root: str, part_col: str = "month") -> DataFrame:
     """Read a service folder whose months disagree on column types as one table.
 
-    Each month folder is read with its own schema; the widest type of every column
-    across months is chosen (null < long < double), each month is cast to it, and the
-    months are unioned by name (a column missing in a month reads as NULL). Only the
-    footers of each month are inspected on the driver; the data stays distributed.
+    Month folders are grouped by schema and each group read as one scan; the widest
+    type of every column across groups is chosen (null < long < double), each group
+    is cast to it, and the groups are unioned by name (a column missing in a group
+    reads as NULL). Only file footers are inspected on the driver; the data stays
+    distributed.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -150,7 +151,14 @@ def read_drifting(spark: SparkSession, service_root: str, part_col: str = "month
             out.extend(leaf_dirs(k.getPath()))
         return out
 
-    parts = [spark.read.option("basePath", service_root).parquet(p) for p in leaf_dirs(root_path)]
+    # Months sharing a schema are read together as one scan; the union then has one
+    # branch per distinct schema, not one per month.
+    by_schema: dict[str, list[str]] = {}
+    for d in leaf_dirs(root_path):
+        schema = spark.read.option("basePath", service_root).parquet(d).schema
+        by_schema.setdefault(schema.json(), []).append(d)
+    parts = [spark.read.option("basePath", service_root).parquet(*dirs)
+             for dirs in by_schema.values()]
     widest: dict[str, DataType] = {}
     order: list[str] = []
     for p in parts:
