@@ -146,12 +146,12 @@ def late_trip_alerts(rows: DataFrame, pickup: str, out_root: str, state_root: st
         seen = prev.first().max_pickup if prev is not None else None
         batch_max = batch.agg(F.max(pickup).alias("m")).first().m
         if seen is not None:
-            watermark = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
+            seen_text = seen.strftime("%Y-%m-%d %H:%M:%S.%f")
+            watermark = F.lit(seen_text).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
             late = (batch.where(F.col(pickup) < watermark - F.expr(f"INTERVAL {lateness}"))
                     .select("source_file", "load_id", F.col(pickup).alias("pickup_datetime"),
                             watermark.alias("watermark"),
-                            ((F.unix_micros(watermark.cast("timestamp"))
-                              - F.unix_micros(F.col(pickup).cast("timestamp"))) / 3.6e9)
+                            (F.timestamp_diff("SECOND", F.col(pickup), watermark) / 3600.0)
                             .alias("hours_behind"),
                             F.lit(batch_id).alias("batch_id")))
             late.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
