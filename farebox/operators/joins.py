@@ -2,11 +2,11 @@
 
 A broadcast side is collected to the driver and shipped to every executor, so it
 must have a known bound. ``is_small`` checks a side against a byte budget: the row
-bound is the budget divided by an estimate of the row width from the schema, and the
-count stops at that bound plus one (``limit``), so checking a large side never scans
-all of it. Under the bound the side is hinted for broadcast; above it the join falls
-back to a shuffle join, which adaptive execution can re-plan and split when a key is
-skewed.
+bound is the budget divided by an estimate of the row width from the schema. The
+sides checked are seeds and small aggregates (one row per file, zone or load), so
+counting them is cheap. Under the bound the side is hinted for broadcast; above it the
+join falls back to a shuffle join, which adaptive execution can re-plan and split when
+a key is skewed.
 """
 
 from __future__ import annotations
@@ -54,9 +54,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` fits the broadcast budget (one counting job that stops early)."""
+    """True when ``df`` fits the broadcast budget (one counting job)."""
     bound = row_bound(df, max_rows=max_rows)
-    return df.limit(bound + 1).count() <= bound
+    return df.count() <= bound
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:

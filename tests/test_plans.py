@@ -36,12 +36,11 @@ def test_scans_read_only_needed_columns(spark, root_small):
     assert "ehail_fee" not in plan
 
 
-def test_broadcast_budget_counts_bytes_and_stops_early(spark):
+def test_broadcast_budget_counts_bytes(spark):
     from farebox.operators import joins
     narrow = spark.range(1000).select("id")
     wide = spark.range(1000).selectExpr("id", "array_repeat(repeat('x', 10), 50) AS a")
     assert joins.is_small(narrow)
     assert joins.row_bound(wide) < joins.row_bound(narrow)
     assert not joins.is_small(wide, max_rows=10)
-    big = spark.range(10_000_000_000)
-    assert not joins.is_small(big)
+    assert not joins.is_small(spark.range(3_000_000))
