@@ -5,7 +5,7 @@ fact joins it by broadcast, so the trips are never shuffled for the zone lookups
 mart is one hash aggregation whose partial step runs before the shuffle, so a hot
 zone is pre-aggregated in every scan task.
 
-``corrected`` selects the repaired variants of two defects in the original models:
+``corrected`` selects repaired variants of two defects in the models as written:
   - the dropoff names were joined on the pickup id (so they always repeat the pickup
     names and bad dropoff ids survive); corrected joins on the dropoff id;
   - the service-zone relabelling replaced the text ``Bore``, which never occurs;
