@@ -1,5 +1,5 @@
 """Jobs for the analytical reports. Reports over trips read the corrected fact
-table; the ranking reports read the revenue mart as originally modelled."""
+table; the ranking reports read the revenue mart as written."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ def seed_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_zones(spark: SparkSession, root: str) -> DataFrame:
-    """Zone dimension as originally modelled (relabels ``Bore``, a no-op)."""
+    """Zone dimension as written (relabels ``Bore``, a no-op)."""
     return models.dim(Tables(spark, root), corrected=False)
 
 
@@ -40,7 +40,7 @@ def dim_zones_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Fact table as originally modelled: dropoff names joined on the pickup id."""
+    """Fact table as written: dropoff names joined on the pickup id."""
     return models.fact(Tables(spark, root), corrected=False)
 
 
