@@ -82,22 +82,54 @@ class UpdateLog:
 
     Batch ``b`` writes only the groups whose values changed, to ``<root>/batch=<b>``
     (replaced if the batch is replayed); the current result holds, per key, the row
-    of the highest batch. Each batch costs in proportion to what changed, not to the
-    size of the result.
+    of the highest batch. Every ``compact_every`` batches the current result is also
+    written as a base snapshot ``<root>/base=<b>``; readers start from the latest base
+    and the batches after it, so reading stays proportional to the result plus recent
+    changes. Nothing is deleted; older folders are simply no longer read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
+
+    def _ids(self, prefix: str) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        out = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(prefix + "=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.current(base_before=batch_id).write.mode("overwrite").parquet(
+                f"{self.root}/base={batch_id}")
 
-    def current(self) -> DataFrame:
+    def current(self, base_before: int | None = None) -> DataFrame:
+        """Per key, its latest row (from bases older than ``base_before`` if given)."""
         from pyspark.sql import Window
         from pyspark.sql import functions as F
-        log = self.spark.read.parquet(self.root)
+        bases = [b for b in self._ids("base") if base_before is None or b < base_before]
+        base_id = bases[-1] if bases else -1
+        batches = [b for b in self._ids("batch") if b > base_id]
+        parts = []
+        if base_id >= 0:
+            parts.append(self.spark.read.parquet(f"{self.root}/base={base_id}")
+                         .withColumn("batch", F.lit(base_id)))
+        if batches:
+            parts.append(self.spark.read.option("basePath", self.root)
+                         .parquet(*[f"{self.root}/batch={b}" for b in batches]))
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in log.columns if c != "batch"]
         w = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
         return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)

@@ -74,3 +74,17 @@ def test_update_log_keeps_latest_row_per_key(spark):
     log.write(spark.createDataFrame([("b", 2)], "k string, n long"), 2)
     got = sorted((r.k or "", r.n) for r in log.current().collect())
     assert got == [("", 6), ("a", 3), ("b", 2)]
+
+
+def test_update_log_compacts_without_losing_rows(spark):
+    from farebox.streaming.common import UpdateLog
+    root = tempfile.mkdtemp(prefix="updates-")
+    log = UpdateLog(spark, root, ["k"], compact_every=2)
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    log.write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    log.write(spark.createDataFrame([("c", 1)], "k string, n long"), 2)
+    log.write(spark.createDataFrame([("b", 5)], "k string, n long"), 3)
+    log.write(spark.createDataFrame([("b", 5)], "k string, n long"), 3)
+    import os
+    assert {"base=1", "base=3"} <= set(os.listdir(root))
+    assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 5), ("c", 1)]
