@@ -156,3 +156,11 @@ def test_warehouse_files_sorted_by_vendor(spark, root_small):
 
 def test_backfill_report_matches_reference_sql(spark, root_small):
     assert_same(jobs.backfill_report(spark, root_small), sql.BACKFILL_REPORT_SQL, root_small)
+
+
+def test_lineage_fails_on_missing_source_file(spark):
+    rows = spark.createDataFrame([(None, 1)], "source_file string, load_id long")
+    landed = spark.createDataFrame([(1, dt.datetime(2021, 1, 1), dt.datetime(2021, 1, 2))],
+                                   "load_id long, file_modified_at timestamp, landed_at timestamp")
+    with pytest.raises(Exception, match="source_file"):
+        lineage.lineage_summary(rows, landed).collect()
