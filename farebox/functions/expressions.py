@@ -29,6 +29,7 @@ FILE_NAME_PATTERN = r"^(?:.*/)?([A-Za-z]+)_tripdata_(\d{4})-(\d{2})"
 
 
 def col_or_name(c: Column | str) -> Column:
+    """A column from a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -90,10 +91,12 @@ def file_service(name: Column | str) -> Column:
 
 
 def file_year(name: Column | str) -> Column:
+    """Year named by a trip file."""
     return F.regexp_extract(col_or_name(name), FILE_NAME_PATTERN, 2).cast("int")
 
 
 def file_month(name: Column | str) -> Column:
+    """Month named by a trip file."""
     return F.regexp_extract(col_or_name(name), FILE_NAME_PATTERN, 3).cast("int")
 
 
@@ -124,4 +127,5 @@ def iso_weekday(ts: Column | str) -> Column:
 
 
 def days_in_month(month: Column | str) -> Column:
+    """Number of days in the month of a date or timestamp."""
     return F.dayofmonth(F.last_day(col_or_name(month).cast("date")))

@@ -21,6 +21,7 @@ SERVICES = ("yellow", "green", "fhv")
 
 
 def land_all(spark: SparkSession, root: str, lake_root: str) -> str:
+    """Land every file of the three services into ``lake_root``; returns the folder."""
     t = Tables(spark, root)
     for s in SERVICES:
         lake_io.land_service(t.trips(s), t.landed, s, lake_root)
@@ -28,6 +29,7 @@ def land_all(spark: SparkSession, root: str, lake_root: str) -> str:
 
 
 def lake_summary(spark: SparkSession, lake_root: str) -> DataFrame:
+    """One row per lake partition of the three services, read back from the lake."""
     parts = [lake_io.partition_summary(lake_io.read_service(spark, lake_root, s))
              for s in SERVICES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -73,6 +75,7 @@ def reload_month(spark: SparkSession, root: str, service: str = "yellow",
 
 def build_warehouse(spark: SparkSession, root: str, lake_root: str | None = None,
                     wh_root: str | None = None) -> str:
+    """Land the lake (unless given) and rebuild the three warehouse tables; returns the folder."""
     lake_root = lake_root or land_all(spark, root, work_dir(spark, "lake"))
     wh_root = wh_root or work_dir(spark, "warehouse")
     for s in SERVICES:

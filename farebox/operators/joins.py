@@ -38,6 +38,7 @@ def estimated_width(dt: DataType) -> int:
 
 def row_bound(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES,
               max_rows: int = MAX_BROADCAST_ROWS) -> int:
+    """Most rows a broadcast side of this schema may have under the byte budget."""
     return max(1, min(max_rows, max_bytes // estimated_width(df.schema)))
 
 
@@ -60,6 +61,7 @@ def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` with a broadcast hint when ``small`` is true."""
     return F.broadcast(df) if small else df
 
 

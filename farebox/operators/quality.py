@@ -22,6 +22,7 @@ def unique_failures(df: DataFrame, col: str) -> DataFrame:
 
 
 def not_null_failures(df: DataFrame, col: str) -> DataFrame:
+    """Rows holding NULL in ``col``."""
     return df.where(F.col(col).isNull())
 
 
@@ -59,6 +60,7 @@ def flag_missing_parent(df: DataFrame, col: str, keys: DataFrame, flag: str) ->
 
 
 def failure_status(failures_col: str = "failures", severity_col: str = "severity"):
+    """``pass`` when a check has no failures, else its severity."""
     return (F.when(F.col(failures_col) == 0, F.lit("pass"))
             .otherwise(F.col(severity_col)))
 

@@ -90,6 +90,7 @@ def trip_duration_model(fact: DataFrame) -> DataFrame:
 
 
 def mean_absolute_error(df: DataFrame, actual: str, predicted: str) -> float:
+    """Mean absolute difference between the actual and predicted columns."""
     return df.agg(F.avg(F.abs(F.col(actual).cast("double") - F.col(predicted)))).first()[0]
 
 

@@ -12,13 +12,16 @@ from . import serving, staging
 
 
 def dim(tables: Tables, corrected: bool = False) -> DataFrame:
+    """The zone dimension built from the seed."""
     return serving.dim_zones(serving.seed_zones(tables.zones), corrected)
 
 
 def fact(tables: Tables, corrected: bool = False) -> DataFrame:
+    """The fact table built from staged green and yellow trips and the dimension."""
     return serving.fact_trips(staging.stage_green(tables), staging.stage_yellow(tables),
                               dim(tables, corrected), corrected)
 
 
 def mart(tables: Tables, corrected: bool = False) -> DataFrame:
+    """The monthly zone revenue mart built from the fact table."""
     return serving.monthly_zone_revenue(fact(tables, corrected))

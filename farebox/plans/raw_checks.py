@@ -215,6 +215,7 @@ def with_row_ids(df: DataFrame) -> DataFrame:
 
 
 def current_by_service(tables: Tables, spec: ServiceSpec) -> DataFrame:
+    """Current rows (latest load of each file) of one service's trip table."""
     return current_rows(tables.trips(spec.name), tables.landed)
 
 
@@ -223,4 +224,5 @@ ALL_SERVICES = (YELLOW, GREEN, FHV)
 
 
 def staged_common(staged: DataFrame) -> DataFrame:
+    """Staged rows with the common column names (column 21 as payment_desc)."""
     return staged.toDF(*STAGED_COLUMNS)

@@ -28,6 +28,7 @@ def current_rows_sql(table: str) -> str:
 
 
 def payment_label_sql(col: str) -> str:
+    """SQL CASE giving the label of a payment code (NULL outside 1 to 6)."""
     return (f"CASE {col} WHEN 1 THEN 'CC' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge' "
             f"WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknowns' WHEN 6 THEN 'Voided trip' END")
 
@@ -89,6 +90,7 @@ FROM zone_lookup"""
 
 
 def dim_zones_sql(corrected: bool) -> str:
+    """The zone dimension, relabelling Bore (as written) or Boro (corrected)."""
     old = "Boro" if corrected else "Bore"
     return f"""
     SELECT CAST(locationid AS {_MONEY}) AS locationid, borough, zone,
@@ -146,10 +148,12 @@ def exact_mean_sql(col: str) -> str:
 
 
 def month_sql(col: str) -> str:
+    """Midnight on the first day of the timestamp's month."""
     return f"CAST(date_trunc('month', {col}) AS TIMESTAMP)"
 
 
 def mart_sql(corrected: bool) -> str:
+    """The monthly zone revenue mart over the fact as written or corrected."""
     sums = ",\n      ".join(f"CAST(sum({c}) AS {_MONEY}) AS monthly_revenue_{c}"
                             for c in _MONEY_COLS)
     return f"""

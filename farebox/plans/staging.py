@@ -128,10 +128,12 @@ def stage_trips(raw: DataFrame, landed: DataFrame, spec: ServiceSpec) -> DataFra
 
 
 def stage_green(tables: Tables) -> DataFrame:
+    """Staged green trips from the tables under ``tables``."""
     return stage_trips(tables.green, tables.landed, GREEN)
 
 
 def stage_yellow(tables: Tables) -> DataFrame:
+    """Staged yellow trips from the tables under ``tables``."""
     return stage_trips(tables.yellow, tables.landed, YELLOW)
 
 

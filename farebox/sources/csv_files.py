@@ -18,11 +18,13 @@ from .lake import RAW_TYPES
 
 
 def schema_for(columns) -> StructType:
+    """A nullable schema from (name, type) pairs."""
     from pyspark.sql.types import _parse_datatype_string
     return StructType([StructField(n, _parse_datatype_string(t), True) for n, t in columns])
 
 
 def service_schema(service: str) -> StructType:
+    """The declared raw schema of one service's CSV files."""
     return schema_for(YELLOW_CSV_COLUMNS if service == "yellow" else RAW_TYPES[service])
 
 

@@ -53,11 +53,13 @@ def headers(cleaned: DataFrame) -> DataFrame:
 
 
 def with_headers(cleaned: DataFrame) -> DataFrame:
+    """Cleaned lines with their file's header text and column names."""
     h = headers(cleaned)
     return cleaned.join(maybe_broadcast(h, is_small(h)), "file_name", "left")
 
 
 def is_null_text(v: Column) -> Column:
+    """True for a missing field, an empty field or the text NA."""
     return v.isNull() | v.isin(NULL_TEXTS)
 
 

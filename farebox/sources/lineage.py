@@ -19,6 +19,7 @@ REQUIRED = ["source_file", "landed_at"]
 
 
 def attach_lineage(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """Rows with their load's publisher modification time and ingest time."""
     log = landed.select(F.col("load_id").alias("_lineage_load"), "file_modified_at",
                         "landed_at")
     log = maybe_broadcast(log, is_small(log))

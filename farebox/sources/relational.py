@@ -56,11 +56,13 @@ def replace_table(df: DataFrame, table: str, url: str | None = None,
 
 def read_table(spark: SparkSession, table: str, url: str | None = None,
                properties: dict | None = None, database: str | None = None) -> DataFrame:
+    """The contents of ``table`` (JDBC when ``url`` is given, else the catalog)."""
     if url:
         return spark.read.jdbc(url, table, properties=properties or {})
     return spark.table(_qualified(database, table))
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> str:
+    """Create a catalog database stored at ``location`` if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name

@@ -20,6 +20,7 @@ CPU_HEAVY_TABLES = {"trip_csv_lines"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

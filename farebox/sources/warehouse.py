@@ -33,6 +33,7 @@ def external_table(spark: SparkSession, lake_root: str, service: str,
 
 
 def warehouse_rows(lake_rows: DataFrame, service: str) -> DataFrame:
+    """Lake rows shaped for the warehouse: no month level or ehail_fee, plus pickup_day."""
     rows = lake_rows.drop("month", *DROP.get(service, []))
     return rows.withColumn("pickup_day", F.col(PICKUP[service]).cast("date"))
 
@@ -49,10 +50,12 @@ def write_warehouse(spark: SparkSession, lake_root: str, service: str, wh_root:
 
 
 def read_warehouse(spark: SparkSession, wh_root: str, service: str) -> DataFrame:
+    """One service's warehouse table."""
     return spark.read.parquet(f"{wh_root}/{service}_tripdata")
 
 
 def day_summary(wh: DataFrame, service: str) -> DataFrame:
+    """Rows and distinct vendors per pickup day of a warehouse table."""
     vendors = (F.count_distinct("VendorID") if "VendorID" in wh.columns
                else F.lit(0).cast("bigint"))
     return (wh.groupBy("pickup_day")
