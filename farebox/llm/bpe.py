@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,7 +88,7 @@ class WordEncoder:
         self.leaf = leaf
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}  # per word: its ids as little-endian 32-bit integers
 
     def encode_run(self, run: str) -> list[int]:
         """Ids of one pre-token (a run in byte symbols) by tree concatenation."""
@@ -131,16 +132,18 @@ class WordEncoder:
         new = list(set().union(*texts).difference(self.ids))
         short = [w for w in new if len(w) <= self.leaf]
         encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
-        self.ids.update(zip(short, (e.ids for e in encoded)))
-        self.ids.update((w, self.encode_long(w)) for w in new if len(w) > self.leaf)
+        self.ids.update(zip(short, (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoded)))
+        for w in new:
+            if len(w) > self.leaf:
+                self.ids[w] = np.array(self.encode_long(w), dtype="<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; takes a few texts at a time to bound memory."""
         for at in range(0, len(texts), 64):
             split = [t.split(" ") if t else [] for t in texts[at:at + 64]]
             self.learn(split)
             for words in split:
-                yield [i for w in map(self.ids.__getitem__, words) for i in w]
+                yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<u4")
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -153,8 +156,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
         for batch in texts:
             ids, decoded = [], []
             for x in encoder.encode(batch.tolist()):
-                ids.append(np.array(x, dtype=np.int32))
-                decoded.append(encoder.tokenizer.decode(x, skip_special_tokens=False))
+                ids.append(x.view(np.int32))
+                decoded.append(encoder.tokenizer.decode(x.tolist(), skip_special_tokens=False))
             yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
     return (docs.withColumn("_bpe", encode(F.col(text_col).cast("string")))

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, language_id, quality_rules, simhash
+from farebox.session import work_dir
+
+from . import (bpe, chat_format, decontamination, html_text, language_id, language_model,
+               quality_rules, simhash, token_counts, token_files)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Longest text, in tokens, that fits a training sequence.
+SEQUENCE_TOKENS = 512
 #: Documents whose id falls in this remainder are never learned from.
 HELD_OUT_FOLDS, HELD_OUT = 5, 0
 
@@ -43,7 +49,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, root, "documents"))
 
 
-def language_model(docs: DataFrame) -> language_id.LanguageModel | None:
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document, learned from six of seven folds."""
+    docs, held_out = table(spark, root, "documents"), fold("doc_id", 7) == 2
+    scores = language_model.score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def language_classifier(docs: DataFrame) -> language_id.LanguageModel | None:
     """A model learned from the labelled documents outside the held-out fold."""
     return language_id.train(docs.where(fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT))
 
@@ -51,7 +65,7 @@ def language_model(docs: DataFrame) -> language_id.LanguageModel | None:
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document."""
     docs = table(spark, root, "documents")
-    return (language_id.identify(docs.select("doc_id", "text"), language_model(docs))
+    return (language_id.identify(docs.select("doc_id", "text"), language_classifier(docs))
             .select("doc_id", (fold("doc_id", HELD_OUT_FOLDS) == HELD_OUT).alias("held_out"),
                     "lang_pred", "score"))
 
@@ -64,3 +78,42 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and sum up what can be read back from the result."""
+    path = bpe.tokenizer_file(BYTE_TOKENIZER)
+    read = chat_format.read_back(chat_format.format_conversations(turns, path), path)
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    return html_text.extract(pages).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents to a token file and sum up what is read back from it."""
+    folder = work_dir(spark, "tokens")
+    token_files.write_tokens(table(spark, root, "documents"), bpe.tokenizer_file(WORD_TOKENIZER),
+                             folder)
+    return token_files.read_tokens(spark, folder).select(
+        F.col("id").alias("doc_id"), "start",
+        (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, bpe.tokenizer_file(BYTE_TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens",
+                          (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 GAPS = " \t\n\x0b\f\r"
 MIN_WORDS = 50
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 500
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "base_failed"]
 
@@ -119,17 +119,16 @@ def default_rules(text_col: str = "text") -> list[Rule]:
 def order_rules(measured: DataFrame, rules: list[Rule],
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by descending rejections per second on a sample of measured rows."""
-    sample = measured.limit(sample_rows).persist()
-    try:
-        sample.count()
-        gain = {}
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.where(rule.rejects).count()
-            gain[rule.name] = rejected / (time.perf_counter() - began)
-        return sorted(rules, key=lambda r: -gain[r.name])
-    finally:
-        sample.unpersist()
+    rows = measured.take(sample_rows)  # reads partitions only until it has enough rows
+    if not rows:
+        return rules
+    sample = measured.sparkSession.createDataFrame(rows, measured.schema)
+    gain = {}
+    for rule in rules:
+        began = time.perf_counter()
+        rejected = sample.where(rule.rejects).count()
+        gain[rule.name] = rejected / (time.perf_counter() - began)
+    return sorted(rules, key=lambda r: -gain[r.name])
 
 
 def cascade(measured: DataFrame, rules: list[Rule] | None = None, text_col: str = "text",

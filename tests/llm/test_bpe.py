@@ -28,7 +28,7 @@ def test_unsplit_runs_match_the_library(path, library, alphabet):
     for n in (1, 7, 9, 40, 700):
         for _ in range(20):
             text = "".join(rng.choices(alphabet, k=n))
-            assert next(encoder.encode([text])) == library.encode(
+            assert next(encoder.encode([text])).tolist() == library.encode(
                 text, add_special_tokens=False).ids, text
 
 
