@@ -15,10 +15,12 @@ input column named like an output column is replaced.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 LEAF = 512
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -84,12 +86,31 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.letters = self.for_letters(tokenizer_json)
         self.suffix = self.tokenizer.model.end_of_word_suffix or ""
         self.leaf = leaf
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.ids: dict[str, bytes] = {}  # per word: its ids as little-endian 32-bit integers
 
+    @staticmethod
+    def for_letters(tokenizer_json: str) -> Tokenizer | None:
+        """A quicker tokenizer for words of lower-case ASCII letters, or None.
+
+        Composing characters, folding case and splitting letters from the rest leave such
+        words as they are; where the file has no other steps, only the byte step remains.
+        """
+        config = json.loads(tokenizer_json)
+        steps = (config.get("normalizer") or {}).get("normalizers", [])
+        split = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        if ([s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"]
+                or steps[1]["pattern"] != {"Regex": "\\s+"}
+                or [s["type"] for s in split] != ["Split", "ByteLevel"]
+                or "|[\\p{L}]+|" not in split[0]["pattern"].get("Regex", "")):
+            return None
+        config["normalizer"], config["pre_tokenizer"] = None, split[1]
+        return Tokenizer.from_str(json.dumps(config | {"truncation": None, "padding": None}))
+
     def encode_run(self, run: str) -> list[int]:
         """Ids of one pre-token (a run in byte symbols) by tree concatenation."""
         model, tail = self.tokenizer.model, self.suffix
@@ -131,8 +152,14 @@ class WordEncoder:
             self.ids.clear()
         new = list(set().union(*texts).difference(self.ids))
         short = [w for w in new if len(w) <= self.leaf]
-        encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
-        self.ids.update(zip(short, (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoded)))
+        plain = [w for w in short if self.letters and w.isascii() and w.isalpha()]
+        other = list(set(short).difference(plain))
+        for words, tokenizer, texts in ((plain, self.letters, [w.lower() for w in plain]),
+                                        (other, self.tokenizer, other)):
+            if words:
+                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                self.ids.update(zip(words, (struct.pack(f"<{len(e.ids)}I", *e.ids)
+                                            for e in encoded)))
         for w in new:
             if len(w) > self.leaf:
                 self.ids[w] = np.array(self.encode_long(w), dtype="<u4").tobytes()
@@ -146,13 +173,19 @@ class WordEncoder:
                 yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<u4")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that they share the words it knows."""
+    return WordEncoder(tokenizer_json)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
     """Add ``ids`` (array of int) and ``decoded``, the ids decoded again, to every row."""
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     @F.pandas_udf("ids array<int>, decoded string")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for batch in texts:
             ids, decoded = [], []
             for x in encoder.encode(batch.tolist()):

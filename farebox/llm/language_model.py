@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from farebox.session import work_dir
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
 END = b""

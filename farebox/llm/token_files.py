@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.session import work_dir
 
-from .bpe import WordEncoder, share_tokenizer
+from .bpe import share_tokenizer, shared_encoder
 
 END_ID = 2
 MAX_CODE_BITS = 20
@@ -120,7 +120,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(shared.value)
+        encoder = shared_encoder(shared.value)
         small = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id) <= 1 << 16 else "<u4"
         for batch in texts:
             yield pd.Series([np.append(x, np.uint32(end_id)).astype(small).tobytes()
@@ -130,7 +130,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str
     (docs.select(F.col(id_col).alias("id"), encode(F.col(text_col).cast("string")).alias("tokens"))
      .write.option("compression", "zstd").parquet(f"{first}/ids"))
     ids = spark.read.parquet(f"{first}/ids")
-    vocabulary = max(WordEncoder(shared.value).tokenizer.get_vocab_size(), end_id + 1)
+    vocabulary = max(shared_encoder(shared.value).tokenizer.get_vocab_size(), end_id + 1)
     kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
