@@ -18,9 +18,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -95,7 +97,7 @@ class WordEncoder:
 
     @staticmethod
     def for_letters(tokenizer_json: str) -> Tokenizer | None:
-        """A quicker tokenizer for words of lower-case ASCII letters, or None.
+        """A quicker tokenizer for composed words of lower-case letters, or None.
 
         Composing characters, folding case and splitting letters from the rest leave such
         words as they are; where the file has no other steps, only the byte step remains.
@@ -146,28 +148,43 @@ class WordEncoder:
                 ids += self.encode_run(run)
         return ids
 
+    def add(self, words: list[str], tokenizer: Tokenizer, texts: list[str]) -> None:
+        if words:
+            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            self.ids.update(zip(words, (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoded)))
+
     def learn(self, texts: list[list[str]]) -> None:
-        """Encode the words not seen lately, all in one call of the library."""
+        """Encode the words not seen lately, all in one call of the library.
+
+        Where letters are split from the rest, a word and the punctuation after it are
+        encoded apart.
+        """
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        new = list(set().union(*texts).difference(self.ids))
+        new = set().union(*texts).difference(self.ids)
+        closed = []
+        if self.letters:
+            for w in new:
+                word = w.rstrip(string.punctuation)
+                if word != w and word.isalpha():
+                    closed.append((w, word, w[len(word):]))
+            new.difference_update(w for w, _, _ in closed)
+            new.update(x for c in closed for x in c[1:] if x not in self.ids)
         short = [w for w in new if len(w) <= self.leaf]
-        plain = [w for w in short if self.letters and w.isascii() and w.isalpha()]
+        plain = [w for w in short if self.letters and w.isalpha() and is_normalized("NFC", w)
+                 and "\u03a3" not in w and w.lower().isalpha()]  # sigma folds by its place
         other = list(set(short).difference(plain))
-        for words, tokenizer, texts in ((plain, self.letters, [w.lower() for w in plain]),
-                                        (other, self.tokenizer, other)):
-            if words:
-                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                self.ids.update(zip(words, (struct.pack(f"<{len(e.ids)}I", *e.ids)
-                                            for e in encoded)))
+        self.add(plain, self.letters, [w.lower() for w in plain])
+        self.add(other, self.tokenizer, other)
         for w in new:
             if len(w) > self.leaf:
                 self.ids[w] = np.array(self.encode_long(w), dtype="<u4").tobytes()
+        self.ids.update((w, self.ids[a] + self.ids[b]) for w, a, b in closed)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; takes a few texts at a time to bound memory."""
         for at in range(0, len(texts), 64):
-            split = [t.split(" ") if t else [] for t in texts[at:at + 64]]
+            split = [t.replace("\n", " ").split(" ") if t else [] for t in texts[at:at + 64]]
             self.learn(split)
             for words in split:
                 yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<u4")

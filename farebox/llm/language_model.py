@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from farebox.session import work_dir
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
 END = b""
@@ -234,14 +234,15 @@ def score_documents(docs: DataFrame, train_mark: Column, id_col: str = "doc_id",
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "language-model")
     id_type = docs.schema[id_col].dataType.simpleString()
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * buckets  # a partition's keys take a few times their size to add up
     table = f"language_model_blocks_{uuid.uuid4().hex}"
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                  F.coalesce(train_mark, F.lit(False)).alias("train"))
      .mapInPandas(lambda x: make_blocks(x, block_chars),
                   f"block bigint, ids array<{id_type}>, train array<boolean>, "
                   "sizes array<int>, tokens binary, words binary")
-     .write.bucketBy(parts, "block").option("path", f"{folder}/blocks").saveAsTable(table))
+     .write.bucketBy(buckets, "block").option("path", f"{folder}/blocks").saveAsTable(table))
     blocks = spark.table(table)
 
     def saved(df: DataFrame, name: str) -> DataFrame:

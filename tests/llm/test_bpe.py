@@ -21,7 +21,7 @@ def library(path):
 
 
 @pytest.mark.parametrize("alphabet", ["ab", "thinera", "éñ日本語abc", "0123ab.,!'s", "a <|endoftext|>",
-                                      "áé\x1c\x85　q"])
+                                      "áé\x1c\x85　q", "ΑΣσ.İıſß e\u0301'", "Ab's, \n¹½Ⅷ"])
 def test_unsplit_runs_match_the_library(path, library, alphabet):
     encoder = bpe.WordEncoder(open(path, encoding="utf-8").read(), leaf=8)
     rng = random.Random(5)
