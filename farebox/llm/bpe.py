@@ -166,7 +166,7 @@ class WordEncoder:
         if self.letters:
             for w in new:
                 word = w.rstrip(string.punctuation)
-                if word != w and word.isalpha():
+                if word != w and word.lower().isalpha():
                     closed.append((w, word, w[len(word):]))
             new.difference_update(w for w, _, _ in closed)
             new.update(x for c in closed for x in c[1:] if x not in self.ids)
