@@ -10,6 +10,9 @@ import argparse
 import sys
 
 from .jobs import analytics, csv, ingest, quality, raw_checks, reports, serving
+from .plans.build import BuildFailed
+from .plans.quality import QualityCheckFailed, raise_on_errors
+from .sources.backfill import BackfillGapError
 
 MODULES = [serving, quality, reports, raw_checks, ingest, csv, analytics]
 
@@ -48,12 +51,24 @@ def main(argv: list[str] | None = None) -> int:
     from .session import local_session
     active = SparkSession.getActiveSession()
     spark = active or local_session(args.cores)
-    result = jobs[args.job](spark, args.root)
+    failure = None
+    try:
+        result = jobs[args.job](spark, args.root)
+    except (BackfillGapError, BuildFailed) as error:  # their reports come with them
+        result, failure = error.report, error
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
+        result = spark.read.parquet(args.out)
     else:
         result.show(20, truncate=False)
-    return 0
+    if args.job == "quality_report":
+        try:
+            raise_on_errors(result)
+        except QualityCheckFailed as error:
+            failure = error
+    if failure:
+        print(failure, file=sys.stderr)
+    return int(failure is not None)
 
 
 if __name__ == "__main__":

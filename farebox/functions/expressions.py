@@ -75,6 +75,16 @@ def to_money(c: Column | str) -> Column:
     return col_or_name(c).cast(MONEY)
 
 
+def exact_difference(a: Column | str, b: Column | str) -> Column:
+    """Difference of two amounts with all nine decimals.
+
+    Subtracting two decimal(38,9) values leaves eight decimals, as the result needs one
+    more digit before the point; amounts fit decimal(30,9).
+    """
+    narrow = lambda c: col_or_name(c).cast("decimal(30,9)")
+    return (narrow(a) - narrow(b)).cast(MONEY)
+
+
 def month_start(ts: Column | str) -> Column:
     """Midnight on the first day of the timestamp's month, as timestamp_ntz."""
     return F.trunc(col_or_name(ts).cast("date"), "MM").cast("timestamp_ntz")
@@ -118,7 +128,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     Computed on the wall-clock values themselves, so no session time zone or daylight
     saving change enters the difference.
     """
-    return F.timestamp_diff("SECOND", col_or_name(start), col_or_name(end))
+    gap = col_or_name(end) - col_or_name(start)
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("bigint")
+    return 86400 * part("DAY") + 3600 * part("HOUR") + 60 * part("MINUTE") + part("SECOND")
 
 
 def iso_weekday(ts: Column | str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.expressions import file_period
 from ..operators.loads import current_rows
 from ..session import work_dir
 from ..sources import backfill as backfill_io
@@ -62,8 +63,10 @@ def reload_month(spark: SparkSession, root: str, service: str = "yellow",
     month's final partition."""
     lake_root = lake_root or land_all(spark, root, work_dir(spark, "lake"))
     t = Tables(spark, root)
-    path = lake_io.reload_file(spark, t.trips(service), t.landed, service, period, lake_root)
-    part = spark.read.parquet(path)
+    part = t.trips(service).where(file_period("source_file") == period)
+    if not part.isEmpty():  # a month that never landed has no folder and no rows
+        part = spark.read.parquet(lake_io.reload_file(
+            spark, t.trips(service), t.landed, service, period, lake_root))
     has_vendor = "VendorID" in part.columns
     return part.select(
         "source_file", "load_id",

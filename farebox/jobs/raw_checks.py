@@ -94,7 +94,8 @@ def validate_and_quarantine_trips(spark: SparkSession, root: str,
         (classified.where(F.col("reason") != "accepted").drop("taxitype")
          .write.mode("overwrite").partitionBy("reason").parquet(quarantine_path))
         accepted = spark.read.parquet(accepted_path).select(F.lit("accepted").alias("reason"))
-        quarantined = spark.read.parquet(quarantine_path).select("reason")
+        # The schema is given because a run without bad rows leaves the folder empty.
+        quarantined = spark.read.schema("reason string").parquet(quarantine_path)
         counts.append(accepted.unionByName(quarantined)
                       .select(F.lit(spec.name).alias("taxitype"), "reason"))
     return (_union(counts).groupBy("taxitype", "reason")

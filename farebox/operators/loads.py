@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
+from .joins import broadcast_if_small, is_small, maybe_broadcast
 
 
 def latest_loads(trips: DataFrame, landed: DataFrame,
@@ -37,7 +37,12 @@ def latest_loads(trips: DataFrame, landed: DataFrame,
 
 def current_rows(trips: DataFrame, landed: DataFrame,
                  file_col: str = "source_file", load_col: str = "load_id") -> DataFrame:
-    """Rows of each file's latest load present; repeated rows within it are kept."""
+    """Rows of each file's latest load present; repeated rows within it are kept.
+
+    The selection is part of the plan, never cached: a query planned after a newer load
+    landed sees that load. It has about a row per landed file, so the landing log's size
+    decides whether it may be broadcast.
+    """
     latest = latest_loads(trips, landed, file_col, load_col).select(file_col, load_col)
-    return trips.join(broadcast_if_small(latest, persist=True), [file_col, load_col],
+    return trips.join(maybe_broadcast(latest, is_small(landed)), [file_col, load_col],
                       "left_semi")

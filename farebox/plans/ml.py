@@ -116,8 +116,8 @@ def fare_anomaly_scores(fact: DataFrame, threshold: float = 6.0) -> DataFrame:
                             handleInvalid="keep"),
             LinearRegression(featuresCol="features", labelCol="fare",
                              predictionCol="expected_fare", loss="huber", maxIter=50)])
-        fitted = pipe.fit(part.where(F.col("minutes").between(1, 240)
-                                     & (F.col("distance") > 0) & (F.col("fare") > 0)))
+        # Huber loss bears with refunds and absurd distances; only missing values are left out.
+        fitted = pipe.fit(part.dropna(subset=["distance", "minutes", "hour"]))
         out = fitted.transform(part)
         scored = out if scored is None else scored.unionByName(out)
     resid = F.col("fare") - F.col("expected_fare")
@@ -132,14 +132,14 @@ def fare_anomaly_scores(fact: DataFrame, threshold: float = 6.0) -> DataFrame:
         (score > threshold).alias("suspect"))
 
 
-def zone_hour_demand_forecast(fact: DataFrame, history_weeks: int = 8) -> DataFrame:
+def zone_hour_demand_forecast(fact: DataFrame, half_life_weeks: float = 4.0) -> DataFrame:
     """Hourly pickups per zone for the month after the data ends.
 
     The data's end is the latest pickup month holding at least 1% of the monthly
     average volume (so stray far-future timestamps do not move it). Each zone's
-    forecast for an hour is its mean pickups in the same weekday and hour over the
-    last ``history_weeks`` weeks before the end, with hours without pickups counted
-    as zero; the forecast month's hours are generated from the calendar per zone.
+    forecast for an hour is its weighted mean pickups in the same weekday and hour over
+    the whole history, hours without pickups counted as zero. A week's weight halves every
+    ``half_life_weeks``, so recent demand leads but no zone with a past pickup is left out.
     """
     month = F.trunc(F.col("pickup_datetime").cast("date"), "MM")
     monthly = fact.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("n"))
@@ -149,13 +149,14 @@ def zone_hour_demand_forecast(fact: DataFrame, history_weeks: int = 8) -> DataFr
     end = end_month.first().end_month
     f_start = F.add_months(F.lit(end), 1).cast("timestamp_ntz")
     f_end = F.add_months(F.lit(end), 2).cast("timestamp_ntz")
-    h_start = f_start - F.expr(f"INTERVAL {7 * history_weeks} DAYS")
-    hist = (fact.select(F.col("pickup_locationid").alias("zone"), "pickup_datetime")
-            .where((F.col("pickup_datetime") >= h_start) & (F.col("pickup_datetime") < f_start)))
+    known = fact.select(F.col("pickup_locationid").alias("zone"), "pickup_datetime")
+    hist = known.where(F.col("pickup_datetime") < f_start)
+    age = F.floor((F.datediff(f_start, "pickup_datetime") - 1) / 7)
+    fade = 0.5 ** (1 / half_life_weeks)
     profile = (hist.groupBy("zone", iso_weekday("pickup_datetime").alias("weekday"),
                             F.hour("pickup_datetime").alias("hour"))
-               .agg((F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("forecast")))
-    zones = hist.select("zone").distinct()
+               .agg((F.sum(F.pow(F.lit(fade), age)) * (1 - fade)).alias("forecast")))
+    zones = known.select("zone").where("zone IS NOT NULL").distinct()
     hours = (zones.select("zone", F.explode(F.sequence(f_start, f_end, F.expr("INTERVAL 1 HOUR")))
                           .alias("hour_start"))
              .where(F.col("hour_start") < f_end))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ..functions.aggregates import count_if
-from ..functions.expressions import (ACCEPTED_PAYMENT_TYPES, MONEY, file_month, file_period,
+from ..functions.expressions import (ACCEPTED_PAYMENT_TYPES, MONEY, exact_difference, file_month, file_period,
                                      file_service, file_year, month_start, normalise_base,
                                      seconds_between)
 from ..operators.dedup import first_per_key
@@ -121,11 +121,11 @@ def fare_inconsistencies(staged: DataFrame, tolerance: str = "0.01") -> DataFram
         term = F.coalesce(F.col(c).cast(part), F.lit(0).cast(part))
         parts = term if parts is None else parts + term
     rows = staged.select("taxitype", "tripid", "total_amount", parts.cast(MONEY).alias("parts"))
-    diff = (F.col("total_amount") - F.col("parts"))
+    diff = exact_difference("total_amount", "parts")
     return (rows.where(F.col("total_amount").isNotNull()
                        & (F.abs(diff) > F.lit(tolerance).cast(part)))
             .select("taxitype", "tripid", "total_amount", "parts",
-                    diff.cast(MONEY).alias("difference")))
+                    diff.alias("difference")))
 
 
 def fhv_base_monthly(current_fhv: DataFrame) -> DataFrame:

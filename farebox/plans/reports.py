@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import count_if, mean_double
-from ..functions.expressions import (MONEY, days_in_month, iso_weekday, month_start,
+from ..functions.expressions import (MONEY, days_in_month, exact_difference, iso_weekday, month_start,
                                      seconds_between, to_day)
 from ..operators.joins import is_small, maybe_broadcast
 from .serving import known_zones
@@ -137,7 +137,7 @@ def month_over_month_zone_revenue(mart: DataFrame) -> DataFrame:
     out = mart.select("revenue_zone", "revenue_month", "service_type",
                       F.col("monthly_revenue_total_amount").alias("revenue"),
                       F.when(adjacent, prev_value).alias("prev_revenue"))
-    return out.withColumn("change", (F.col("revenue") - F.col("prev_revenue")).cast(MONEY))
+    return out.withColumn("change", exact_difference("revenue", "prev_revenue"))
 
 
 def zone_revenue_rank(mart: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def zone_revenue_rank(mart: DataFrame) -> DataFrame:
     total = F.col("monthly_revenue_total_amount")
     return mart.select("revenue_zone", "revenue_month", "service_type",
                        F.dense_rank().over(order).cast("int").alias("revenue_rank"),
-                       (total.cast("double") / F.sum(total).over(part).cast("double"))
+                       F.try_divide(total.cast("double"), F.sum(total).over(part).cast("double"))
                        .alias("revenue_share"))
 
 
@@ -213,17 +213,16 @@ def zone_coverage_gaps(fact: DataFrame, zones: DataFrame,
     difference of the two. No pairs are formed beyond the gaps themselves.
     """
     month = month_start("pickup_datetime").alias("revenue_month")
-    months = (fact.select("service_type", month).distinct()
-              .groupBy("service_type").agg(F.collect_set("revenue_month").alias("months")))
-    seen = (fact.select("service_type", F.col("pickup_locationid").alias("locationid"), month)
-            .distinct()
-            .groupBy("service_type", "locationid")
+    pickups = fact.select("service_type", F.col("pickup_locationid").alias("locationid"),
+                          month).distinct()
+    months = (pickups.groupBy("service_type").agg(F.collect_set("revenue_month").alias("months")))
+    seen = (pickups.groupBy("service_type", "locationid")
             .agg(F.collect_set("revenue_month").alias("seen")))
     zone_names = (known_zones(zones)
                   .groupBy(F.col("locationid").cast("bigint").alias("locationid"))
                   .agg(F.min("zone").alias("zone"))
                   .withColumn("service_type", F.explode(F.array(*[F.lit(s) for s in services]))))
-    per_zone = (zone_names.join(maybe_broadcast(months, is_small(months)), "service_type")
+    per_zone = (zone_names.join(months, "service_type")
                 .join(seen, ["service_type", "locationid"], "left"))
     empty = F.array().cast("array<timestamp_ntz>")
     gaps = per_zone.select("service_type", "locationid", "zone", F.explode(

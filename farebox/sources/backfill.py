@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.expressions import file_period
 from ..operators.joins import is_small, maybe_broadcast
 from . import lake as lake_io
 from .tables import Tables
@@ -67,7 +68,9 @@ def run_backfill(tables: Tables, lake_root: str, first_month: str = "2019-01",
                  fail_on_gaps: bool = True) -> DataFrame:
     """Land every present month of each service, then report; fail on gaps."""
     for s in services:
-        lake_io.land_service(tables.trips(s), tables.landed, s, lake_root)
+        trips = tables.trips(s)
+        in_window = file_period("source_file").between(first_month, last_month)
+        lake_io.land_service(trips.where(in_window), tables.landed, s, lake_root)
     report = backfill_report(tables, first_month, last_month, services)
     missing = [r.file_name for r in report.where(F.col("status") == "missing")
                .select("file_name").orderBy("file_name").collect()]

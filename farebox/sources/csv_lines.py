@@ -31,17 +31,18 @@ YELLOW_CSV_COLUMNS = [
     ("total_amount", "double"), ("congestion_surcharge", "double"),
 ]
 
-# Value shapes accepted for each type.
-INTEGER_TEXT = r"^[+-]?\d+(\.0+)?$"
-PLAIN_INTEGER_TEXT = r"^[+-]?\d+$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Value shapes accepted for each type. \z is the very end; $ also matches before a last
+# carriage return.
+INTEGER_TEXT = r"^[+-]?\d+(\.0+)?\z"
+PLAIN_INTEGER_TEXT = r"^[+-]?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 NULL_TEXTS = ["", "NA"]
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines with one trailing carriage return removed and split into fields."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return (lines.withColumn("text", text)
             .withColumn("fields", F.split(F.col("text"), ",", -1)))
 
@@ -67,7 +68,7 @@ def parse_value(v: Column, spark_type: str) -> Column:
     """Typed value of one field; NULL for NULL markers and for text that does not parse."""
     if spark_type == "bigint":
         ok = v.rlike(INTEGER_TEXT)
-        return F.when(ok, F.regexp_replace(v, r"\.0+$", "").try_cast("bigint"))
+        return F.when(ok, F.regexp_replace(v, r"\.0+\z", "").try_cast("bigint"))
     if spark_type == "double":
         return F.when(v.rlike(DECIMAL_TEXT), v.try_cast("double"))
     if spark_type == "timestamp_ntz":
@@ -129,7 +130,7 @@ def row_counts(lines: DataFrame, columns=YELLOW_CSV_COLUMNS) -> DataFrame:
     """Per file: physical lines, reader records (non-empty lines after line 1) and
     valid data records, in one aggregation."""
     c = classify_lines(lines, columns)
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return (c.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.count(F.when((F.col("line_no") > 1) & (text != ""), 1)).alias("record_count"),
@@ -177,8 +178,15 @@ def infer_types(sample: DataFrame) -> DataFrame:
 
 
 def sampled_schema(lines: DataFrame, n: int = 100) -> DataFrame:
-    """Each file's inferred column types from its first ``n`` records."""
-    return infer_types(sample_records(lines, n))
+    """Each file's inferred column types from its first ``n`` records.
+
+    Columns come from the header, so a file without records has string columns.
+    """
+    columns = headers(clean_lines(lines)).select("file_name", F.posexplode("header")).select(
+        "file_name", (F.col("pos") + 1).alias("position"), F.col("col").alias("column_name"))
+    types = infer_types(sample_records(lines, n)).drop("column_name")
+    return columns.join(types, ["file_name", "position"], "left").withColumn(
+        "inferred_type", F.coalesce("inferred_type", F.lit("string")))
 
 
 def load_with_inferred_schema(lines: DataFrame, file_name: str, n: int = 100) -> DataFrame:

@@ -75,7 +75,10 @@ cells AS (
   SELECT file_name, CAST(p AS INTEGER) AS position, header[p] AS column_name,
          CASE WHEN fields[p] NOT IN ('', 'NA') THEN fields[p] END AS value
   FROM sample, range(1, len(header) + 1) AS r(p))
-SELECT file_name, position, column_name,
+SELECT h.file_name, h.position, h.column_name, coalesce(t.inferred_type, 'string') AS inferred_type
+FROM (SELECT file_name, CAST(p AS INTEGER) AS position, header[p] AS column_name
+      FROM lines, range(1, len(header) + 1) AS r(p) WHERE line_no = 1) h
+LEFT JOIN (SELECT file_name, position,
   CASE WHEN count(value) = 0 THEN 'string'
        WHEN bool_and(value IS NULL OR (regexp_matches(value, '^[+-]?\\d+$')
                                        AND TRY_CAST(value AS BIGINT) IS NOT NULL)) THEN 'bigint'
@@ -85,7 +88,7 @@ SELECT file_name, position, column_name,
                      '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
                      AND TRY_CAST(value AS TIMESTAMP) IS NOT NULL)) THEN 'timestamp_ntz'
        ELSE 'string' END AS inferred_type
-FROM cells GROUP BY 1, 2, 3"""
+FROM cells GROUP BY 1, 2) t ON h.file_name = t.file_name AND h.position = t.position"""
 
 
 def _reasons() -> str:
