@@ -33,6 +33,7 @@ from tokenizers import Tokenizer
 
 LEAF = 512
 CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -80,6 +81,15 @@ def joined(run: str, left: Part, right: Part, encode) -> Part:
         take *= 2
 
 
+def folds_to_letters(word: str) -> bool:
+    """Whether a word is composed letters that stay single letters in lower case.
+
+    A capital sigma folds by its place in the word in Python, but not in the library.
+    """
+    return word.isalpha() and (word.isascii() or (
+        is_normalized("NFC", word) and "\u03a3" not in word and word.lower().isalpha()))
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer whose tokens never cross white space."""
 
@@ -166,13 +176,12 @@ class WordEncoder:
         if self.letters:
             for w in new:
                 word = w.rstrip(string.punctuation)
-                if word != w and word.lower().isalpha():
+                if word != w and folds_to_letters(word):
                     closed.append((w, word, w[len(word):]))
             new.difference_update(w for w, _, _ in closed)
             new.update(x for c in closed for x in c[1:] if x not in self.ids)
         short = [w for w in new if len(w) <= self.leaf]
-        plain = [w for w in short if self.letters and w.isalpha() and is_normalized("NFC", w)
-                 and "\u03a3" not in w and w.lower().isalpha()]  # sigma folds by its place
+        plain = [w for w in short if self.letters and folds_to_letters(w)]
         other = list(set(short).difference(plain))
         self.add(plain, self.letters, [w.lower() for w in plain])
         self.add(other, self.tokenizer, other)
@@ -183,8 +192,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; takes a few texts at a time to bound memory."""
-        for at in range(0, len(texts), 64):
-            split = [t.replace("\n", " ").split(" ") if t else [] for t in texts[at:at + 64]]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [t.replace("\n", " ").split(" ") if t else []
+                     for t in texts[at:at + TEXTS_AT_ONCE]]
             self.learn(split)
             for words in split:
                 yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<u4")
