@@ -33,8 +33,8 @@ from tokenizers import Tokenizer
 from .bpe import share_tokenizer
 
 CHUNK_CHARS = 1 << 16
-CACHED_WORDS = 500_000
-CACHED_STATES = 200_000
+CACHED_WORDS = 300_000
+CACHED_STATES = 60_000
 #: How byte-level BPE tokenizers of this family split a text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
