@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -34,7 +35,7 @@ from .bpe import share_tokenizer
 
 CHUNK_CHARS = 1 << 16
 CACHED_WORDS = 300_000
-CACHED_STATES = 60_000
+CACHED_STATES = 200_000
 #: How byte-level BPE tokenizers of this family split a text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
@@ -158,13 +159,19 @@ class TokenCounter(dict):
         return self[head] if n is None else self[head] + n + self[tail]
 
 
+@lru_cache(maxsize=1)
+def shared_counter(tokenizer_json: str) -> TokenCounter:
+    """One counter for all tasks of a worker process, so that they share what it compiled."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, the library's count without added tokens."""
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     @F.pandas_udf("bigint")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(shared.value)
+        counter = shared_counter(shared.value)
         for batch in texts:
             yield pd.Series([counter.count(t) for t in batch], dtype="int64")
 
