@@ -34,6 +34,7 @@ from tokenizers import Tokenizer
 LEAF = 512
 CACHED_WORDS = 500_000
 TEXTS_AT_ONCE = 64
+WORDS_IN_LINE = 1000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -98,8 +99,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.letters = self.for_letters(tokenizer_json)
         self.suffix = self.tokenizer.model.end_of_word_suffix or ""
+        self.letters = self.for_letters(tokenizer_json) if self.suffix else None
+        vocabulary = sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1])
+        self.closing = np.zeros(vocabulary[-1][1] + 1, dtype=bool)  # ids that end a word
+        self.closing[[i for t, i in vocabulary if t.endswith(self.suffix)]] = True
         self.leaf = leaf
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -110,7 +114,8 @@ class WordEncoder:
         """A quicker tokenizer for composed words of lower-case letters, or None.
 
         Composing characters, folding case and splitting letters from the rest leave such
-        words as they are; where the file has no other steps, only the byte step remains.
+        words as they are; where the file has no other steps, only a split at white space
+        and the byte step remain.
         """
         config = json.loads(tokenizer_json)
         steps = (config.get("normalizer") or {}).get("normalizers", [])
@@ -120,7 +125,9 @@ class WordEncoder:
                 or [s["type"] for s in split] != ["Split", "ByteLevel"]
                 or "|[\\p{L}]+|" not in split[0]["pattern"].get("Regex", "")):
             return None
-        config["normalizer"], config["pre_tokenizer"] = None, split[1]
+        config["normalizer"] = None
+        config["pre_tokenizer"] = {"type": "Sequence",
+                                   "pretokenizers": [{"type": "WhitespaceSplit"}, split[1]]}
         return Tokenizer.from_str(json.dumps(config | {"truncation": None, "padding": None}))
 
     def encode_run(self, run: str) -> list[int]:
@@ -158,37 +165,42 @@ class WordEncoder:
                 ids += self.encode_run(run)
         return ids
 
-    def add(self, words: list[str], tokenizer: Tokenizer, texts: list[str]) -> None:
+    def add(self, words: list[str]) -> None:
         if words:
-            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
             self.ids.update(zip(words, (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoded)))
 
+    def add_letters(self, words: list[str]) -> None:
+        """Encode words of lower-case letters as lines of text: each has one closing token."""
+        for at in range(0, len(words), WORDS_IN_LINE):
+            line = words[at:at + WORDS_IN_LINE]
+            encoded, = self.letters.encode_batch_fast([" ".join(line)], add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.ids.update((w, data[i:j]) for w, i, j in zip(line, [0] + ends[:-1], ends,
+                                                              strict=True))
+
     def learn(self, texts: list[list[str]]) -> None:
-        """Encode the words not seen lately, all in one call of the library.
+        """Encode the words not seen lately.
 
-        Where letters are split from the rest, a word and the punctuation after it are
-        encoded apart.
+        Where letters are split from the rest, a word in lower case and the punctuation
+        after it are encoded apart, so that all forms of a word share its ids.
         """
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
         new = set().union(*texts).difference(self.ids)
-        closed = []
-        if self.letters:
-            for w in new:
-                word = w.rstrip(string.punctuation)
-                if word != w and folds_to_letters(word):
-                    closed.append((w, word, w[len(word):]))
-            new.difference_update(w for w, _, _ in closed)
-            new.update(x for c in closed for x in c[1:] if x not in self.ids)
-        short = [w for w in new if len(w) <= self.leaf]
-        plain = [w for w in short if self.letters and folds_to_letters(w)]
-        other = list(set(short).difference(plain))
-        self.add(plain, self.letters, [w.lower() for w in plain])
-        self.add(other, self.tokenizer, other)
+        forms, other = [], []
         for w in new:
             if len(w) > self.leaf:
                 self.ids[w] = np.array(self.encode_long(w), dtype="<u4").tobytes()
-        self.ids.update((w, self.ids[a] + self.ids[b]) for w, a, b in closed)
+            elif self.letters and folds_to_letters(word := w.rstrip(string.punctuation)):
+                forms.append((w, word.lower(), w[len(word):]))
+            else:
+                other.append(w)
+        self.add(list({end for _, _, end in forms}.difference(self.ids, other)) + other)
+        self.add_letters(list({word for _, word, _ in forms}.difference(self.ids)))
+        self.ids.update((w, self.ids[word] + self.ids[end]) for w, word, end in forms)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; takes a few texts at a time to bound memory."""
