@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import file_period
 from ..operators.loads import current_rows
+from ..plans.build import store
 from ..session import work_dir
 from ..sources import backfill as backfill_io
-from ..sources import declared, lineage
+from ..sources import declared, lineage, manifest
 from ..sources import lake as lake_io
 from ..sources import warehouse as wh_io
 from ..sources.tables import Tables
@@ -119,3 +120,12 @@ def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
     decl = declared.load_declaration("yellow_trips_declared")
     out = declared.conform(current_rows(t.yellow, t.landed), decl)
     return declared.require(out, decl)
+
+
+def lake_month_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Store the pickup months that every landed file and load covers; returns the table."""
+    t = Tables(spark, root)
+    trips = [t.trips(s).select("source_file", "load_id",
+                               F.col(wh_io.PICKUP[s]).alias("pickup_datetime")) for s in SERVICES]
+    months = manifest.month_manifest(trips[0].unionByName(trips[1]).unionByName(trips[2]), t.landed)
+    return store(months, f"{work_dir(spark, 'lake')}/month_manifest")

@@ -4,8 +4,10 @@ table; the ranking reports read the revenue mart as written."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..plans import models, reports
+from ..operators.loads import current_rows
+from ..plans import demand, models, reports, staging
 from ..sources.tables import Tables
 
 
@@ -122,3 +124,19 @@ def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_zone_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The 20 heaviest zone pairs per service."""
     return reports.top_zone_pairs(_fact(spark, root))
+
+
+def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Most trips under way at once per service and day, to size fleets."""
+    t = Tables(spark, root)
+    times = ["service_type", "pickup_datetime", "dropoff_datetime"]
+    staged = staging.staged_both(t).withColumnRenamed("taxitype", "service_type").select(*times)
+    for_hire = current_rows(t.fhv, t.landed).select(
+        F.lit("fhv").alias("service_type"), "pickup_datetime",
+        F.col("dropOff_datetime").alias("dropoff_datetime"))
+    return demand.peak_in_progress(staged.unionByName(for_hire))
+
+
+def ride_share_potential(spark: SparkSession, root: str, wait_seconds: int = 300) -> DataFrame:
+    """Trips per zone pair that another trip the same way could have shared."""
+    return demand.ride_share_potential(staging.staged_both(Tables(spark, root)), wait_seconds)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import build, models, serving, staging
+from ..functions.expressions import month_start
+from ..operators.loads import current_rows
+from ..plans import build, for_hire, models, serving, staging
 from ..session import work_dir
+from ..sources import seed_csv
 from ..sources.tables import Tables
 
 
@@ -66,3 +69,18 @@ def build_serving_models(spark: SparkSession, root: str, corrected: bool = False
     out_root = out_root or work_dir(spark, "serving")
     return build.build_serving_models(spark, Tables(spark, root), out_root, corrected,
                                       environment)
+
+
+def fact_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the for-hire fact table by pickup month; returns the stored rows."""
+    t = Tables(spark, root)
+    fact = for_hire.fact_fhv_trips(current_rows(t.fhv, t.landed), serving.seed_zones(t.zones))
+    fact = fact.withColumn("pickup_month", month_start("pickup_datetime").cast("date"))
+    return build.store(fact, f"{work_dir(spark, 'serving')}/fact_fhv_trips",
+                       ["pickup_month"]).drop("pickup_month")
+
+
+def load_zone_seed_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Load the zone seed from its CSV lines and store it; returns the stored table."""
+    seed = seed_csv.zone_seed(Tables(spark, root).table("seed_csv_lines"))
+    return build.store(seed, f"{work_dir(spark, 'serving')}/seed_zone_lookup")
