@@ -46,8 +46,6 @@ class ServiceSpec:
     trip_type_from_data: bool
     payment_desc_name: str
     vendor: str = "VendorID"
-    cluster_by: tuple = ("VendorID",)
-    drop: tuple = ()
 
     @property
     def dedup_keys(self) -> list[str]:
@@ -67,14 +65,13 @@ class ServiceSpec:
 
 
 GREEN = ServiceSpec("green", "lpep_pickup_datetime", "lpep_dropoff_datetime",
-                    trip_type_from_data=True, payment_desc_name="payment_desc",
-                    drop=("ehail_fee",))
+                    trip_type_from_data=True, payment_desc_name="payment_desc")
 YELLOW = ServiceSpec("yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime",
                      trip_type_from_data=False,
                      payment_desc_name="payment_type_description")
 FHV = ServiceSpec("fhv", "pickup_datetime", "dropOff_datetime",
                   trip_type_from_data=False, payment_desc_name="payment_desc",
-                  vendor="dispatching_base_num", cluster_by=())
+                  vendor="dispatching_base_num")
 
 SERVICES = {"green": GREEN, "yellow": YELLOW, "fhv": FHV}
 

@@ -30,7 +30,7 @@ def append_rows(df: DataFrame, table: str, url: str | None = None,
     """Append rows to ``table``, creating it when missing."""
     if url:
         props = dict(properties or {}, batchsize=str(batch_rows))
-        (df.coalesce(max_connections).write
+        (df.repartition(max_connections).write
          .option("numPartitions", max_connections)
          .jdbc(url, table, mode="append", properties=props))
         return
@@ -44,7 +44,7 @@ def replace_table(df: DataFrame, table: str, url: str | None = None,
     """Drop ``table`` if present, recreate it and load the rows."""
     if url:
         props = dict(properties or {}, batchsize=str(batch_rows))
-        (df.coalesce(max_connections).write
+        (df.repartition(max_connections).write
          .option("numPartitions", max_connections).option("truncate", False)
          .jdbc(url, table, mode="overwrite", properties=props))
         return
