@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 GAPS = " \t\n\x0b\f\r"
 MIN_WORDS = 50
+#: A symbol standing alone is a word too, so symbols between all words reach only 0.5.
+MAX_SYMBOLS_PER_WORD = 0.1
 SAMPLE_ROWS = 500
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "base_failed"]
@@ -107,7 +109,7 @@ def default_rules(text_col: str = "text") -> list[Rule]:
     text, n = F.col(text_col), F.col("n_words")
     return [
         Rule("base", F.col("base_failed")),
-        Rule("symbols", F.col("n_symbols") > 0.5 * n),
+        Rule("symbols", F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * n),
         Rule("word_length", (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 15 * n)),
         Rule("repeated_lines", F.col("n_dup_lines") * 10 > n),
         Rule("few_letters", count_matching(text, r"[^\p{L}]+") < 0.5 * F.col("word_chars")),

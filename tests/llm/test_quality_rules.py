@@ -43,6 +43,15 @@ def test_clean_text_stays_and_junk_goes(spark):
     assert [r.kept for r in q.judge(rows).orderBy("id").collect()] == [True] + [False] * 4
 
 
+def test_symbols_between_words_are_junk(spark):
+    # made-up words: symbols between all of them, between some of them, and a single one
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(90)]
+    some = " ".join(w + " |" * (i % 5 == 0) for i, w in enumerate(words))
+    texts = [" | ".join(words), some, " ".join(words) + " & more"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert [r.kept for r in q.judge(rows).orderBy("id").collect()] == [False, False, True]
+
+
 def test_busy_rule_comes_first_and_order_keeps_the_verdict(spark):
     rows = q.text_measures(spark.createDataFrame([("a b c",)] * 50, "text string"))
     rare, busy = q.Rule("rare", F.col("n_words") > 99), q.Rule("busy", F.col("n_words") < 50)
