@@ -53,8 +53,13 @@ def repeated_window_words(docs: DataFrame, words_col: str, out: str) -> DataFram
 
     Each window is one long: its hash in the high bits, its position in just enough low
     bits for the text's length. One primitive sort makes equal windows neighbours, so a
-    text made of a single repeated word costs n log n like any other.
+    text made of a single repeated word costs n log n like any other. Windows of equal
+    hash are compared word by word; only where different ones share a hash are they
+    sorted again by their words.
     """
+    def window(packed: str) -> str:
+        return f"slice({words_col}, cast({packed} & (shiftleft(1L, _bits) - 1L) AS int) + 1, 3)"
+
     return (
         docs
         .withColumn("_bits", F.expr(f"length(bin(size({words_col})))"))
@@ -64,16 +69,28 @@ def repeated_window_words(docs: DataFrame, words_col: str, out: str) -> DataFram
                 shiftleft(xxhash64(get({words_col}, i), get({words_col}, i + 1),
                                    get({words_col}, i + 2)), _bits) | cast(i AS bigint)))
             END"""))
-        .withColumn("_starts", F.expr("""
-            sort_array(transform(filter(_windows, (w, j) ->
+        .withColumn("_alike", F.expr("""
+            filter(_windows, (w, j) ->
                 shiftright(w, _bits) <=> shiftright(get(_windows, j - 1), _bits)
-                OR shiftright(w, _bits) <=> shiftright(get(_windows, j + 1), _bits)),
+                OR shiftright(w, _bits) <=> shiftright(get(_windows, j + 1), _bits))"""))
+        .withColumn("_by_words", F.expr(f"""
+            CASE WHEN size(filter(_alike, (w, j) ->
+                shiftright(w, _bits) <=> shiftright(get(_alike, j - 1), _bits)
+                AND {window('w')} <> {window('get(_alike, j - 1)')})) > 0
+            THEN sort_array(transform(_alike, w -> struct({window('w')} AS words, w AS packed)))
+            END"""))
+        .withColumn("_starts", F.expr("""
+            sort_array(transform(
+                CASE WHEN _by_words IS NULL THEN _alike
+                ELSE transform(filter(_by_words, (x, j) ->
+                    x.words <=> get(_by_words, j - 1).words
+                    OR x.words <=> get(_by_words, j + 1).words), x -> x.packed) END,
                 w -> w & (shiftleft(1L, _bits) - 1L)))"""))
         .withColumn(out, F.expr("""
             aggregate(_starts, named_struct('n', 0L, 'last', -3L),
                 (a, p) -> named_struct('n', a.n + least(3L, p - a.last), 'last', p),
                 a -> a.n)"""))
-        .drop("_bits", "_windows", "_starts"))
+        .drop("_bits", "_windows", "_alike", "_by_words", "_starts"))
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -25,6 +25,15 @@ def test_measures_match_a_plain_count(odd_docs):
         assert tuple(row[c] for c in q.MEASURES) == measured(row.text), row.text
 
 
+def test_windows_that_share_a_hash_are_not_repeats(spark):
+    # In a text of 65,536 to 131,071 words, these two windows have the same shortened hash.
+    one, other = "p14161455 q r", "p48380260 q r"
+    filler = [" ".join(f"w{i}" for i in range(at, at + 30_000)) for at in (0, 30_000, 60_000)]
+    texts = [" ".join([one, filler[0], other, filler[1], last, filler[2]]) for last in ("s", one)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert [r.n_repeat_words for r in q.text_measures(rows).orderBy("id").collect()] == [0, 6]
+
+
 def test_kept_is_the_absence_of_a_rejecting_rule(odd_docs):
     m = q.text_measures(odd_docs)
     rules = q.default_rules()
