@@ -100,7 +100,7 @@ def test_csv_files_round_trip(spark):
     d = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(d, "yellow_tripdata_2020-01.csv")
     with open(path, "w") as fh:
-        fh.write(HEADER + "\n" + GOOD.replace("1.0,", "1,", 1) + "\n" + GOOD.replace("1.0,", "NA,", 1))
+        fh.write(HEADER + "\n" + GOOD + "\n" + GOOD.replace("1.0,", "NA,", 1))
     df = csv_files.read_trip_csv(spark, path, csv_files.service_schema("yellow"))
     rows = df.orderBy(F.col("passenger_count").asc_nulls_last()).collect()
     assert [r.passenger_count for r in rows] == [1, None]
@@ -111,6 +111,24 @@ def test_csv_files_round_trip(spark):
     assert {r.rows for r in csv_files.record_counts(df).collect()} == {2}
 
 
+def test_csv_files_keep_what_does_not_parse(spark):
+    # Records made up for the test: a good one, a bad count and date, and a short one.
+    d = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(d, "yellow_tripdata_2020-02.csv")
+    bad = GOOD.replace("1.0,", "1.5,", 1).replace("2020-01-01 10:10:00", "2020-02-30 10:10:00")
+    with open(path, "w") as fh:
+        fh.write("\n".join([HEADER, GOOD, bad, "7,2020-01-01 10:00:00"]))
+    out = csv_files.csv_to_parquet(spark, path, os.path.join(d, "out"),
+                                   csv_files.service_schema("yellow"))
+    rows = spark.read.parquet(out)
+    assert {(r.VendorID, r.passenger_count, r.trip_distance): r.unparsed for r in rows.collect()} == {
+        (1, 1, 2.5): None,
+        (1, None, 2.5): {"passenger_count": "1.5", "tpep_dropoff_datetime": "2020-02-30 10:10:00"},
+        (7, None, None): {csv_files.BAD_RECORD: "7,2020-01-01 10:00:00"}}
+    assert {r.column_name: r.fields for r in csv_files.unparsed_counts(rows).collect()} == {
+        "passenger_count": 1, "tpep_dropoff_datetime": 1, csv_files.BAD_RECORD: 1}
+
+
 @pytest.mark.parametrize("root_name", ["root_small", "root_odd"])
 def test_quarantine_matches_reference_sql(spark, request, root_name):
     root = request.getfixturevalue(root_name)
