@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.session import work_dir
 
 from . import (bpe, chat_format, decontamination, html_text, language_id, language_model,
-               quality_rules, simhash, token_counts, token_files)
+               prefix_trie, quality_rules, simhash, token_counts, token_files)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Longest text, in tokens, that fits a training sequence.
 SEQUENCE_TOKENS = 512
+#: Width of a range of ids that is joined to one text.
+IDS_AT_ONCE = 100_000
 #: Documents whose id falls in this remainder are never learned from.
 HELD_OUT_FOLDS, HELD_OUT = 5, 0
 
@@ -93,6 +99,48 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("bigint").alias("formatted_chars"))
 
 
+def joined_digests(ids: DataFrame, key: str, id_col: str) -> DataFrame:
+    """``(key, sha256)``: the digest of each key's distinct ids, ascending and joined by commas.
+
+    The ids of one key may be many, so they are joined in ranges of ids, which bounds every text,
+    and the digest reads the ranges of a key one after another.
+    """
+    part = F.floor(F.col(id_col) / IDS_AT_ONCE).alias("part")
+    texts = ids.groupBy(key, part).agg(F.array_join(F.transform(
+        F.array_sort(F.collect_set(id_col)), lambda i: i.cast("string")), ",").alias("ids"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, state = None, None
+        for batch in batches:
+            keys, sums = [], []
+            for k, text in zip(batch["key"].to_pylist(), batch["ids"].to_pylist()):
+                if state is None or k != last:
+                    if state is not None:
+                        keys.append(last)
+                        sums.append(state.hexdigest())
+                    last, state = k, hashlib.sha256(text.encode())
+                else:
+                    state.update(b"," + text.encode())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, batch["key"].type),
+                                              pa.array(sums, pa.string())], ["key", "sha256"])
+        if state is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([last], batch["key"].type),
+                                              pa.array([state.hexdigest()])], ["key", "sha256"])
+
+    kind = ids.schema[key].dataType.simpleString()
+    return (texts.withColumnRenamed(key, "key").repartition("key").sortWithinPartitions("key", "part")
+            .select("key", "ids").mapInArrow(digest, f"key {kind}, sha256 string"))
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, with a digest of the conversations that end at a node."""
+    nodes, ends = prefix_trie.build(turns, conversations)
+    ended = joined_digests(ends, "opening", "conv_id").withColumnRenamed("key", "opening")
+    return nodes.join(ended, "opening", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, root, "pages").select("page_id", "url", "html")
