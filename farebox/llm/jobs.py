@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farebox.session import work_dir
 
 from . import (bpe, chat_format, decontamination, html_text, language_id, language_model,
-               prefix_trie, quality_rules, simhash, token_counts, token_files)
+               lexical_search, prefix_trie, quality_rules, simhash, token_counts, token_files)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -165,3 +165,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     counted = token_counts.count_tokens(docs, bpe.tokenizer_file(BYTE_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens",
                           (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
