@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from farebox.session import work_dir
 
-from . import (bpe, chat_format, decontamination, html_text, language_id, language_model,
-               lexical_search, prefix_trie, quality_rules, simhash, token_counts, token_files)
+from . import (bpe, chat_format, decontamination, html_text, jaccard_join, language_id,
+               language_model, lexical_search, prefix_trie, quality_rules, simhash, token_counts,
+               token_files)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -170,3 +171,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose word shingles overlap by 85 percent or more."""
+    return jaccard_join.similar_documents(table(spark, root, "documents"))
