@@ -10,10 +10,12 @@ import argparse
 import sys
 
 from .jobs import analytics, csv, ingest, quality, raw_checks, reports, serving
-from .plans.build import BuildFailed
 from .plans.quality import QualityCheckFailed, raise_on_errors
-from .sources.backfill import BackfillGapError
+from .sources.backfill import BackfillGapError, raise_on_gaps
 
+# What decides, once a job's report is delivered, whether the run has failed.
+VERDICTS = {"quality_report": raise_on_errors, "build_serving_models": raise_on_errors,
+            "backfill_lake": raise_on_gaps}
 MODULES = [serving, quality, reports, raw_checks, ingest, csv, analytics]
 
 
@@ -51,24 +53,18 @@ def main(argv: list[str] | None = None) -> int:
     from .session import local_session
     active = SparkSession.getActiveSession()
     spark = active or local_session(args.cores)
-    failure = None
-    try:
-        result = jobs[args.job](spark, args.root)
-    except (BackfillGapError, BuildFailed) as error:  # their reports come with them
-        result, failure = error.report, error
+    result = jobs[args.job](spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
         result = spark.read.parquet(args.out)
     else:
         result.show(20, truncate=False)
-    if args.job == "quality_report":
-        try:
-            raise_on_errors(result)
-        except QualityCheckFailed as error:
-            failure = error
-    if failure:
-        print(failure, file=sys.stderr)
-    return int(failure is not None)
+    try:
+        VERDICTS.get(args.job, lambda report: report)(result)
+    except (BackfillGapError, QualityCheckFailed) as error:
+        print(error, file=sys.stderr)
+        return 1
+    return 0
 
 
 if __name__ == "__main__":

@@ -47,8 +47,11 @@ def ingest_files_to_lake(spark: SparkSession, root: str, lake_root: str | None =
 
 def backfill_lake(spark: SparkSession, root: str, lake_root: str | None = None,
                   first_month: str = "2019-01", last_month: str = "2021-07") -> DataFrame:
-    """Backfill 2019-01..2021-07 for all services; fails naming every missing file
-    (``BackfillGapError.report`` holds the per-file report)."""
+    """Backfill 2019-01..2021-07 for all services; returns the per-file report.
+
+    Deliver the report, then call ``sources.backfill.raise_on_gaps`` on it, as the command
+    line does: a missing file fails the run that asked for the backfill.
+    """
     lake_root = lake_root or work_dir(spark, "lake")
     return backfill_io.run_backfill(Tables(spark, root), lake_root, first_month, last_month)
 

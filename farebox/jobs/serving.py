@@ -64,8 +64,11 @@ def monthly_zone_revenue_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 def build_serving_models(spark: SparkSession, root: str, corrected: bool = False,
                          environment: str = "prod", out_root: str | None = None) -> DataFrame:
-    """Build the serving layer under a new folder and run the checks; raises
-    ``BuildFailed`` after writing when an error-severity check fails."""
+    """Build the serving layer and run the checks; returns their report.
+
+    Deliver the report, then call ``plans.quality.raise_on_errors`` on it, as the command
+    line does: an error-severity failure fails the run that asked for the build.
+    """
     out_root = out_root or work_dir(spark, "serving")
     return build.build_serving_models(spark, Tables(spark, root), out_root, corrected,
                                       environment)

@@ -6,7 +6,8 @@
   3. store the zone dimension, the fact table partitioned by pickup month, and the
      monthly revenue mart, each replacing its previous contents;
   4. run the eleven checks on the staging actually built and store the report;
-  5. fail, after everything is written, when an error-severity check failed.
+  5. return the report. Whoever runs the build delivers it and then calls
+     ``quality.raise_on_errors``, which fails if an error-severity check did.
 
 Every store is a whole-table overwrite, so rebuilding gives the same tables.
 """
@@ -14,7 +15,6 @@ Every store is a whole-table overwrite, so rebuilding gives the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.expressions import month_start
 from ..sources.tables import Tables
@@ -23,14 +23,6 @@ from . import quality, serving, staging
 DEV_ROWS = 100
 
 
-class BuildFailed(quality.QualityCheckFailed):
-    """An error-severity check failed; the models and the report were written."""
-
-    def __init__(self, message: str, report: DataFrame):
-        super().__init__(message)
-        self.report = report
-
-
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 
@@ -49,11 +41,7 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
 
 def build_serving_models(spark: SparkSession, tables: Tables, out_root: str,
                          corrected: bool = False, environment: str = "prod") -> DataFrame:
-    """Build seed, staging views, dimension, fact and mart; return the check report.
-
-    Raises ``BuildFailed`` (with the stored report) after writing when an
-    error-severity check fails.
-    """
+    """Build seed, staging views, dimension, fact and mart; return the stored check report."""
     seed = store(serving.seed_zones(tables.zones), f"{out_root}/seed_zone_lookup")
     limit = DEV_ROWS if environment == "dev" else None
     staging.dev_sample(staging.stage_green(tables), limit).createOrReplaceTempView(
@@ -67,10 +55,4 @@ def build_serving_models(spark: SparkSession, tables: Tables, out_root: str,
                         f"{out_root}/fact_trips", ["pickup_month"])
     store(serving.monthly_zone_revenue(stored_fact.drop("pickup_month")),
           f"{out_root}/dm_monthly_zone_revenue")
-    report = store(quality.quality_report(green, yellow, seed), f"{out_root}/quality_report")
-    errors = report.where((F.col("severity") == "error") & (F.col("failures") > 0)).collect()
-    if errors:
-        names = ", ".join(f"{r.table_name}.{r.column_name} {r.check_name} ({r.failures})"
-                          for r in errors)
-        raise BuildFailed(f"error-severity checks failed: {names}", report)
-    return report
+    return store(quality.quality_report(green, yellow, seed), f"{out_root}/quality_report")

@@ -3,8 +3,9 @@
 The expected files are generated from the calendar (one per service and month of
 the backfill window); the landing log says which of them landed (an ``ok`` or
 ``partial`` attempt) and the trip tables how many rows each latest landing holds.
-Present months are written to the lake; if any expected file never landed the run
-fails, after writing, with an error naming every missing file.
+Present months are written to the lake. A missing file never holds the report back: whoever
+runs the backfill delivers the report and then calls ``raise_on_gaps``, which fails naming
+every missing file.
 """
 
 from __future__ import annotations
@@ -21,12 +22,7 @@ SERVICES = ("yellow", "green", "fhv")
 
 
 class BackfillGapError(RuntimeError):
-    """Expected files never landed. ``report`` holds the per-file report."""
-
-    def __init__(self, missing: list[str], report: DataFrame):
-        super().__init__("missing files: " + ", ".join(missing))
-        self.missing = missing
-        self.report = report
+    """Expected files never landed."""
 
 
 def expected_files(spark: SparkSession, first_month: str, last_month: str,
@@ -64,16 +60,19 @@ def backfill_report(tables: Tables, first_month: str, last_month: str,
 
 
 def run_backfill(tables: Tables, lake_root: str, first_month: str = "2019-01",
-                 last_month: str = "2021-07", services=SERVICES,
-                 fail_on_gaps: bool = True) -> DataFrame:
-    """Land every present month of each service, then report; fail on gaps."""
+                 last_month: str = "2021-07", services=SERVICES) -> DataFrame:
+    """Land every present month of each service; returns the report on all expected files."""
     for s in services:
         trips = tables.trips(s)
         in_window = file_period("source_file").between(first_month, last_month)
         lake_io.land_service(trips.where(in_window), tables.landed, s, lake_root)
-    report = backfill_report(tables, first_month, last_month, services)
+    return backfill_report(tables, first_month, last_month, services)
+
+
+def raise_on_gaps(report: DataFrame) -> DataFrame:
+    """Fail when the report has missing files, naming each; otherwise return it."""
     missing = [r.file_name for r in report.where(F.col("status") == "missing")
                .select("file_name").orderBy("file_name").collect()]
-    if missing and fail_on_gaps:
-        raise BackfillGapError(missing, report)
+    if missing:
+        raise BackfillGapError("missing files: " + ", ".join(missing))
     return report

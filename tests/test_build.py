@@ -6,17 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import serving as jobs
-from farebox.plans import build
-from farebox.plans import quality_sql, serving_sql
+from farebox.plans import quality, quality_sql, serving_sql
 
 from .conftest import assert_same
 
 
 def test_build_writes_models_then_fails_on_repeated_seed_id(spark, root_small):
     out = tempfile.mkdtemp(prefix="serving-")
-    with pytest.raises(build.BuildFailed, match="zone_lookup.locationid") as err:
-        jobs.build_serving_models(spark, root_small, out_root=out)
-    assert_same(err.value.report, quality_sql.QUALITY_REPORT_SQL, root_small)
+    report = jobs.build_serving_models(spark, root_small, out_root=out)
+    assert_same(report, quality_sql.QUALITY_REPORT_SQL, root_small)
     assert_same(spark.read.parquet(f"{out}/dm_monthly_zone_revenue"),
                 serving_sql.MONTHLY_ZONE_REVENUE_SQL, root_small)
     assert_same(spark.read.parquet(f"{out}/dim_zones"), serving_sql.DIM_ZONES_SQL, root_small)
@@ -24,21 +22,20 @@ def test_build_writes_models_then_fails_on_repeated_seed_id(spark, root_small):
     assert "pickup_month" in fact.columns
     assert_same(fact.drop("pickup_month"), serving_sql.FACT_TRIPS_SQL, root_small)
     first = sorted(tuple(r) for r in fact.collect())
-    with pytest.raises(build.BuildFailed):
-        jobs.build_serving_models(spark, root_small, out_root=out)
+    with pytest.raises(quality.QualityCheckFailed, match="zone_lookup.locationid"):
+        quality.raise_on_errors(jobs.build_serving_models(spark, root_small, out_root=out))
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/fact_trips").collect()) == first
 
 
 def test_dev_build_caps_staging(spark, root_small):
     out = tempfile.mkdtemp(prefix="serving-")
-    with pytest.raises(build.BuildFailed) as err:
-        jobs.build_serving_models(spark, root_small, environment="dev", corrected=True,
-                                  out_root=out)
+    report = jobs.build_serving_models(spark, root_small, environment="dev", corrected=True,
+                                       out_root=out)
     assert spark.table("stg_green_tripdata").count() == 100
     fact = spark.read.parquet(f"{out}/fact_trips")
     assert fact.count() <= 200
     dim = spark.read.parquet(f"{out}/dim_zones")
     assert dim.where(F.col("service_zone") == "Green Zone").count() > 0
     rows = {(r.table_name, r.column_name, r.check_name): r.failures
-            for r in err.value.report.collect()}
+            for r in report.collect()}
     assert rows[("staged_green", "tripid", "not_null")] == 0

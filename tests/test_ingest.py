@@ -82,15 +82,14 @@ def test_reload_after_partial_load_replaces_partition(spark, root_small):
     assert partial.load_id not in loads and len(loads) == 1
 
 
-def test_backfill_fails_naming_missing_files(spark, root_small):
+def test_backfill_reports_first_and_then_fails_naming_missing_files(spark, root_small):
     lake_root = tempfile.mkdtemp(prefix="lake-")
-    with pytest.raises(backfill.BackfillGapError) as err:
-        jobs.backfill_lake(spark, root_small, lake_root=lake_root)
-    assert "fhv_tripdata_2021-05.csv.gz" in str(err.value)
-    report = err.value.report
-    assert report.count() == 93
+    report = jobs.backfill_lake(spark, root_small, lake_root=lake_root)
+    assert_same(report, sql.BACKFILL_REPORT_SQL, root_small)
     missing = report.where(F.col("status") == "missing").collect()
-    assert {r.file_name for r in missing} == set(err.value.missing)
+    with pytest.raises(backfill.BackfillGapError) as err:
+        backfill.raise_on_gaps(report)
+    assert missing and all(r.file_name in str(err.value) for r in missing)
     assert all(r.row_count == 0 and r.load_id is None for r in missing)
     assert jobs.lake_summary(spark, lake_root).count() > 0
 
