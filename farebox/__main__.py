@@ -9,14 +9,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .jobs import analytics, csv, ingest, quality, raw_checks, reports, serving
+from .jobs import analytics, csv, feed, ingest, quality, raw_checks, reports, serving
 from .plans.quality import QualityCheckFailed, raise_on_errors
 from .sources.backfill import BackfillGapError, raise_on_gaps
 
 # What decides, once a job's report is delivered, whether the run has failed.
 VERDICTS = {"quality_report": raise_on_errors, "build_serving_models": raise_on_errors,
             "backfill_lake": raise_on_gaps}
-MODULES = [serving, quality, reports, raw_checks, ingest, csv, analytics]
+MODULES = [serving, quality, reports, raw_checks, ingest, csv, feed, analytics]
 
 
 def available_jobs() -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import file_period
 from ..operators.loads import current_rows
 from ..plans.build import store
-from ..session import work_dir
+from ..session import tables_root, work_dir
 from ..sources import backfill as backfill_io
 from ..sources import declared, lineage, manifest
 from ..sources import lake as lake_io
@@ -131,4 +131,4 @@ def lake_month_manifest(spark: SparkSession, root: str) -> DataFrame:
     trips = [t.trips(s).select("source_file", "load_id",
                                F.col(wh_io.PICKUP[s]).alias("pickup_datetime")) for s in SERVICES]
     months = manifest.month_manifest(trips[0].unionByName(trips[1]).unionByName(trips[2]), t.landed)
-    return store(months, f"{work_dir(spark, 'lake')}/month_manifest")
+    return store(months, f"{tables_root(spark)}/month_manifest")

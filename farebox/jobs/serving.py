@@ -1,25 +1,33 @@
-"""Jobs for the staging and serving models."""
+"""Jobs for the staging and serving models.
+
+Staging is published as views. Every other model is stored under ``session.tables_root``, where
+each build replaces the one before, and returned as stored.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.expressions import month_start
 from ..operators.loads import current_rows
-from ..plans import build, for_hire, models, serving, staging
-from ..session import work_dir
+from ..plans import build, for_hire, models, serving, staging, staging_views
+from ..session import tables_root, work_dir
 from ..sources import seed_csv
 from ..sources.tables import Tables
 
 
+def stored(model: DataFrame, name: str) -> DataFrame:
+    """The model, stored in place of its last build."""
+    return build.store_model(model, name, tables_root(model.sparkSession))
+
+
 def stage_green_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Green trips cleaned into the 22-column staging shape."""
-    return staging.stage_green(Tables(spark, root))
+    """Green trips in the 22-column staging shape, published as the view ``stg_green_tripdata``."""
+    return spark.table(staging_views.publish(Tables(spark, root), staging.GREEN))
 
 
 def stage_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Yellow trips cleaned into the 22-column staging shape."""
-    return staging.stage_yellow(Tables(spark, root))
+    """Yellow trips in the 22-column staging shape, published as the view ``stg_yellow_tripdata``."""
+    return spark.table(staging_views.publish(Tables(spark, root), staging.YELLOW))
 
 
 def staging_dev_sample(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -28,38 +36,38 @@ def staging_dev_sample(spark: SparkSession, root: str, n: int = 100) -> DataFram
 
 
 def seed_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """The zone seed with ``locationid`` as decimal(38,9)."""
-    return serving.seed_zones(Tables(spark, root).zones)
+    """The zone seed with ``locationid`` as decimal(38,9), as stored."""
+    return stored(serving.seed_zones(Tables(spark, root).zones), "seed_zone_lookup")
 
 
 def dim_zones(spark: SparkSession, root: str) -> DataFrame:
     """Zone dimension as written (relabels ``Bore``, a no-op)."""
-    return models.dim(Tables(spark, root), corrected=False)
+    return stored(models.dim(Tables(spark, root), corrected=False), "dim_zones")
 
 
 def dim_zones_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Zone dimension relabelling ``Boro Zone`` as ``Green Zone``."""
-    return models.dim(Tables(spark, root), corrected=True)
+    return stored(models.dim(Tables(spark, root), corrected=True), "dim_zones_corrected")
 
 
 def fact_trips(spark: SparkSession, root: str) -> DataFrame:
     """Fact table as written: dropoff names joined on the pickup id."""
-    return models.fact(Tables(spark, root), corrected=False)
+    return stored(models.fact(Tables(spark, root), corrected=False), "fact_trips")
 
 
 def fact_trips_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Fact table with dropoff names joined on the dropoff id."""
-    return models.fact(Tables(spark, root), corrected=True)
+    return stored(models.fact(Tables(spark, root), corrected=True), "fact_trips_corrected")
 
 
 def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue per pickup zone name and service, from the fact as modelled."""
-    return models.mart(Tables(spark, root), corrected=False)
+    return stored(models.mart(Tables(spark, root), corrected=False), "monthly_zone_revenue")
 
 
 def monthly_zone_revenue_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue per pickup zone name and service, from the corrected fact."""
-    return models.mart(Tables(spark, root), corrected=True)
+    return stored(models.mart(Tables(spark, root), corrected=True), "monthly_zone_revenue_corrected")
 
 
 def build_serving_models(spark: SparkSession, root: str, corrected: bool = False,
@@ -78,12 +86,10 @@ def fact_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the for-hire fact table by pickup month; returns the stored rows."""
     t = Tables(spark, root)
     fact = for_hire.fact_fhv_trips(current_rows(t.fhv, t.landed), serving.seed_zones(t.zones))
-    fact = fact.withColumn("pickup_month", month_start("pickup_datetime").cast("date"))
-    return build.store(fact, f"{work_dir(spark, 'serving')}/fact_fhv_trips",
-                       ["pickup_month"]).drop("pickup_month")
+    return stored(fact, "fact_fhv_trips")
 
 
 def load_zone_seed_csv(spark: SparkSession, root: str) -> DataFrame:
     """Load the zone seed from its CSV lines and store it; returns the stored table."""
     seed = seed_csv.zone_seed(Tables(spark, root).table("seed_csv_lines"))
-    return build.store(seed, f"{work_dir(spark, 'serving')}/seed_zone_lookup")
+    return stored(seed, "seed_zone_lookup_csv")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.expressions import month_start
 from ..sources.tables import Tables
-from . import quality, serving, staging
+from . import quality, serving, staging, staging_views
 
 DEV_ROWS = 100
 
@@ -39,16 +39,25 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path)
 
 
+def store_model(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Replace the model ``name`` under ``root`` and return it as stored.
+
+    A model with pickup times is stored by pickup month.
+    """
+    if "pickup_datetime" not in df.columns:
+        return store(df, f"{root}/{name}")
+    month = month_start("pickup_datetime").cast("date")
+    stored = store(df.withColumn("pickup_month", month), f"{root}/{name}", ["pickup_month"])
+    return stored.select(*df.columns)
+
+
 def build_serving_models(spark: SparkSession, tables: Tables, out_root: str,
                          corrected: bool = False, environment: str = "prod") -> DataFrame:
     """Build seed, staging views, dimension, fact and mart; return the stored check report."""
     seed = store(serving.seed_zones(tables.zones), f"{out_root}/seed_zone_lookup")
     limit = DEV_ROWS if environment == "dev" else None
-    staging.dev_sample(staging.stage_green(tables), limit).createOrReplaceTempView(
-        "stg_green_tripdata")
-    staging.dev_sample(staging.stage_yellow(tables), limit).createOrReplaceTempView(
-        "stg_yellow_tripdata")
-    green, yellow = spark.table("stg_green_tripdata"), spark.table("stg_yellow_tripdata")
+    green, yellow = (spark.table(staging_views.publish(tables, spec, limit))
+                     for spec in (staging.GREEN, staging.YELLOW))
     dim = store(serving.dim_zones(seed, corrected), f"{out_root}/dim_zones")
     fact = serving.fact_trips(green, yellow, dim, corrected)
     stored_fact = store(fact.withColumn("pickup_month", month_start("pickup_datetime").cast("date")),

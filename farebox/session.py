@@ -63,6 +63,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def tables_root(spark: SparkSession) -> str:
+    """The folder of the tables that each build replaces."""
+    return f"{checkpoint_root(spark)}/tables"
+
+
 def size_for_input(spark: SparkSession, input_bytes: int,
                    target_partition_bytes: int = 256 * 1024 * 1024) -> int:
     """Size shuffles and scan splits for an input of ``input_bytes``.

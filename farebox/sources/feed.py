@@ -84,19 +84,6 @@ def parse_lines(lines: DataFrame, service: str) -> DataFrame:
     return typed.select(*LINEAGE, "line", *[name for name, _ in columns], reason.alias("reason"))
 
 
-def replace_months(rows: DataFrame, months: list, root: str) -> None:
-    """Write rows to the month folders of ``root``; given months without rows become empty."""
-    spark = rows.sparkSession
-    lake_io.write_lake(rows, root)
-    filled = {tuple(r) for r in rows.select(*lake_io.PARTITION_COLUMNS).distinct().collect()}
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for month in set(map(tuple, months)) - filled:
-        path = root + "".join(f"/{c}={v}" for c, v in zip(lake_io.PARTITION_COLUMNS, month))
-        folder = hadoop(path)
-        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-            rows.drop(*lake_io.PARTITION_COLUMNS).limit(0).write.mode("overwrite").parquet(path)
-
-
 def land_files(lines: DataFrame, lake_root: str, quarantine_root: str) -> None:
     """Land the files of all services; each line is parsed once."""
     spark = lines.sparkSession
@@ -110,9 +97,9 @@ def land_files(lines: DataFrame, lake_root: str, quarantine_root: str) -> None:
             *lake_io.PARTITION_COLUMNS).distinct().collect()  # a row for each month
         good = parsed.where(F.col("reason").isNull()).drop("line", "reason")
         bad = parsed.where(F.col("reason").isNotNull())
-        replace_months(good, months, lake_root)
-        replace_months(bad.select(*LINEAGE, "line", "reason", *lake_io.PARTITION_COLUMNS), months,
-                       quarantine_root)
+        lake_io.replace_partitions(good, months, lake_root)
+        lake_io.replace_partitions(bad.select(*LINEAGE, "line", "reason", *lake_io.PARTITION_COLUMNS),
+                                   months, quarantine_root)
 
 
 def landed_service(spark: SparkSession, lake_root: str, service: str) -> DataFrame:

@@ -10,6 +10,8 @@ that delivered them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DoubleType, IntegerType, LongType, NullType,
@@ -75,6 +77,25 @@ def write_lake(rows: DataFrame, lake_root: str) -> None:
      .parquet(lake_root))
 
 
+def replace_partitions(rows: DataFrame, parts: Iterable[tuple], root: str,
+                       columns: Sequence[str] = tuple(PARTITION_COLUMNS)) -> None:
+    """Replace the given partitions of the table at ``root`` with ``rows``, and no other.
+
+    A given partition that has no rows any more is left empty.
+    """
+    spark = rows.sparkSession
+    (rows.hint("rebalance", *columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy(*columns).parquet(root))
+    filled = {tuple(map(str, r)) for r in rows.select(*columns).distinct().collect()}
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc
+    for part in {tuple(map(str, p)) for p in parts} - filled:
+        path = root + "".join(f"/{c}={v}" for c, v in zip(columns, part))
+        folder = hadoop(path)
+        if folder.getFileSystem(conf.hadoopConfiguration()).exists(folder):
+            rows.drop(*columns).limit(0).write.mode("overwrite").parquet(path)
+
+
 def land_service(raw: DataFrame, landed: DataFrame, service: str, lake_root: str) -> None:
     """Land every file of one service: each file's latest load, typed, partitioned."""
     write_lake(with_file_partitions(typed(current_rows(raw, landed), service)), lake_root)

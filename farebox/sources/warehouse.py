@@ -21,6 +21,8 @@ PICKUP = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime",
 DROPOFF = {"yellow": "tpep_dropoff_datetime", "green": "lpep_dropoff_datetime",
            "fhv": "dropOff_datetime"}
 CLUSTER_BY = {"yellow": ["VendorID"], "green": ["VendorID"], "fhv": []}
+#: The database whose tables ``yellow_tripdata``, ``green_tripdata`` and ``fhv_tripdata`` are.
+DATABASE = "trips"
 DROP = {"green": ["ehail_fee"]}
 
 
@@ -38,15 +40,23 @@ def warehouse_rows(lake_rows: DataFrame, service: str) -> DataFrame:
     return rows.withColumn("pickup_day", F.col(PICKUP[service]).cast("date"))
 
 
+def store_warehouse(lake_rows: DataFrame, service: str, wh_root: str,
+                    database: str = DATABASE) -> str:
+    """Create or replace ``<database>.<service>_tripdata``, stored by pickup day under ``wh_root``;
+    returns the table's name."""
+    spark, name = lake_rows.sparkSession, f"{database}.{service}_tripdata"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    (warehouse_rows(lake_rows, service).hint("rebalance", "pickup_day")
+     .sortWithinPartitions("pickup_day", *CLUSTER_BY[service])
+     .write.mode("overwrite").format("parquet").option("compression", "snappy")
+     .option("path", f"{wh_root}/{service}_tripdata").partitionBy("pickup_day").saveAsTable(name))
+    return name
+
+
 def write_warehouse(spark: SparkSession, lake_root: str, service: str, wh_root: str) -> str:
     """Rebuild one service's day-partitioned warehouse table; return its folder."""
-    path = f"{wh_root}/{service}_tripdata"
-    rows = warehouse_rows(external_table(spark, lake_root, service), service)
-    (rows.hint("rebalance", "pickup_day")
-     .sortWithinPartitions("pickup_day", *CLUSTER_BY[service])
-     .write.mode("overwrite").option("compression", "snappy")
-     .partitionBy("pickup_day").parquet(path))
-    return path
+    store_warehouse(external_table(spark, lake_root, service), service, wh_root)
+    return f"{wh_root}/{service}_tripdata"
 
 
 def read_warehouse(spark: SparkSession, wh_root: str, service: str) -> DataFrame:

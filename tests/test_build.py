@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import serving as jobs
-from farebox.plans import quality, quality_sql, serving_sql
+from farebox.plans import quality, quality_sql, serving_sql, staging, staging_views
+from farebox.sources.tables import Tables
 
 from .conftest import assert_same
 
@@ -27,6 +28,27 @@ def test_build_writes_models_then_fails_on_repeated_seed_id(spark, root_small):
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/fact_trips").collect()) == first
 
 
+def test_staging_views_show_loads_that_land_later(spark, root_small):
+    root = tempfile.mkdtemp(prefix="views-")
+    for name in ("green_trips", "landed_files"):
+        spark.read.parquet(f"{root_small}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    view = staging_views.publish(Tables(spark, root), staging.GREEN)
+    before = spark.table(view).count()
+    late = spark.read.parquet(f"{root}/green_trips.parquet").limit(1).select("*").withColumns(
+        {"VendorID": F.lit(9).cast("bigint"), "source_file": F.lit("green_tripdata_2022-01.csv.gz")})
+    late.write.mode("append").parquet(f"{root}/green_trips.parquet")
+    assert spark.table(view).count() == before + 1
+
+
+def test_staging_views_equal_staging(spark, root_small, root_odd):
+    for root in (root_small, root_odd):
+        t = Tables(spark, root)
+        for spec, staged in ((staging.GREEN, staging.stage_green), (staging.YELLOW, staging.stage_yellow)):
+            view, want = spark.table(staging_views.publish(t, spec)), staged(t)
+            assert view.dtypes == want.dtypes
+            assert view.exceptAll(want).isEmpty() and view.count() == want.count()
+
+
 def test_dev_build_caps_staging(spark, root_small):
     out = tempfile.mkdtemp(prefix="serving-")
     report = jobs.build_serving_models(spark, root_small, environment="dev", corrected=True,
