@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 LEAF = 512
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 TEXTS_AT_ONCE = 64
 WORDS_IN_LINE = 1000
 
@@ -226,11 +226,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = shared_encoder(shared.value)
         for batch in texts:
-            ids, decoded = [], []
-            for x in encoder.encode(batch.tolist()):
-                ids.append(x.view(np.int32))
-                decoded.append(encoder.tokenizer.decode(x.tolist(), skip_special_tokens=False))
-            yield pd.DataFrame({"ids": ids, "decoded": decoded})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                ids = [x.view(np.int32) for x in encoder.encode(batch[at:at + TEXTS_AT_ONCE].tolist())]
+                decoded = encoder.tokenizer.decode_batch([x.tolist() for x in ids],
+                                                         skip_special_tokens=False)
+                yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
     return (docs.withColumn("_bpe", encode(F.col(text_col).cast("string")))
             .withColumns({"ids": F.col("_bpe.ids"), "decoded": F.col("_bpe.decoded")})

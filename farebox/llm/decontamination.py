@@ -1,10 +1,11 @@
 """Benchmark decontamination: find training text that repeats benchmark items.
 
 A benchmark item's word windows (10 consecutive words; a shorter item is one window)
-are hashed into a small table that is broadcast once its size has been checked. The
-documents' windows of the same lengths are hashed in one generated loop and probed
-against it, and each hash hit is verified on the words themselves. Only hits leave the
-scan, so a training corpus of any size shuffles little more than its document ids.
+are stored with their hashes, and the hashes alone, 8 bytes a window, are broadcast once
+their number has been checked. The documents' windows of the same lengths are hashed in
+one generated loop and probed against them; a second, small join verifies each hit on the
+words themselves. Only hits leave the scan, so a training corpus of any size shuffles
+little more than its document ids.
 
 Defined cases: null texts have no words; repeated rows are judged alike; documents
 sharing an id but not a text are told apart; null ids are kept; an input column named
@@ -18,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_if_small
+from farebox.operators.joins import is_small
+from farebox.session import work_dir
 
 WINDOW = 10
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,12 +59,17 @@ def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     lengths = [r.k for r in windows.select("k").distinct().collect()]  # at most WINDOW values
     found = []
     for k in lengths:
-        known = broadcast_if_small(windows.where(F.col("k") == k).drop("k"))
+        known = windows.where(F.col("k") == k).drop("k")
+        hashes = known.select("window_hash").distinct()
+        small = is_small(hashes)
         starts = F.expr(f"CASE WHEN size(words) >= {k} THEN sequence(1, size(words) - {k} + 1) END")
-        scanned = (docs.select("doc_key", "words", F.explode(starts).alias("at"))
-                   .withColumn("window_hash", F.xxhash64(F.expr(f"slice(words, at, {k})"))))
-        found.append(scanned.join(known, "window_hash")
-                     .where(F.expr(f"slice(words, at, {k})") == F.col("item_words"))
+        seen = F.expr(f"slice(words, at, {k})")
+        scanned = docs.select("doc_key", "words", F.explode(starts).alias("at"))
+        if small:
+            scanned = (scanned.withColumn("window_hash", F.xxhash64(seen))
+                       .join(F.broadcast(hashes), "window_hash", "left_semi"))
+        hits = scanned.select("doc_key", "at", seen.alias("seen"), F.xxhash64(seen).alias("window_hash"))
+        found.append(hits.join(known, "window_hash").where(F.col("seen") == F.col("item_words"))
                      .select("doc_key", "at", F.lit(k).alias("k"), "item_ids"))
     if not found:
         return docs.select("doc_key", F.lit(0).alias("at"), F.lit(0).alias("k"),
@@ -81,7 +88,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         "doc_key", F.struct(F.col(id_col).alias("id"),
                             F.xxhash64(F.col(text_col)).alias("text_hash")))
     words = plain_words(F.col(text_col))
-    windows = benchmark_windows(benchmark, window=window).persist()
+    folder = work_dir(docs.sparkSession, "windows")
+    benchmark_windows(benchmark, window=window).write.parquet(f"{folder}/windows")
+    windows = docs.sparkSession.read.parquet(f"{folder}/windows")
     hits = window_hits(keyed.select("doc_key", words.alias("words")), windows)
     per_doc = (hits
                .groupBy("doc_key", "at", "k", "item_ids").agg(F.lit(1).alias("one"))

@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from farebox.llm import decontamination as d
+from farebox.session import work_dir
 
 from .conftest import sentence
 
@@ -67,3 +68,21 @@ def test_empty_tables_and_clashing_columns(spark, odd_docs, no_docs):
     clash = odd_docs.withColumns({"n_hit": F.lit("x"), "words": F.lit(1), "at": F.lit(2)})
     found = d.find_contamination(clash, bench).collect()
     assert all(r.contaminated == ("one" in words(r.text)) for r in found)
+
+
+def test_a_replaced_benchmark_takes_effect(spark):
+    path = work_dir(spark, "benchmark") + "/items"
+    docs = spark.createDataFrame([(1, "one two"), (2, "three four")], "doc_id long, text string")
+    for item, hit in (("one two", 1), ("three four", 2)):
+        spark.createDataFrame([(7, item)], "item_id long, text string").write.mode("overwrite").parquet(path)
+        found = d.find_contamination(docs, spark.read.parquet(path))
+        assert [r.doc_id for r in found.where("contaminated").collect()] == [hit]
+
+
+def test_a_large_benchmark_shuffles_no_word_list(spark):
+    ids = spark.range(100_000)
+    words = F.concat_ws(" ", *[F.concat(F.lit(f"w{i}x"), F.col("id")) for i in range(10)])
+    windows = d.benchmark_windows(ids.select(F.col("id").alias("item_id"), words.alias("text")))
+    docs = spark.createDataFrame([(1, ["a"] * 20)], "doc_key long, words array<string>")
+    plan = d.window_hits(docs, windows)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
