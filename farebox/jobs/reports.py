@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.loads import current_rows
-from ..plans import demand, models, reports, staging
+from ..plans import demand, models, publishing, reports, staging
 from ..sources.tables import Tables
 
 
@@ -140,3 +140,15 @@ def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
 def ride_share_potential(spark: SparkSession, root: str, wait_seconds: int = 300) -> DataFrame:
     """Trips per zone pair that another trip the same way could have shared."""
     return demand.ride_share_potential(staging.staged_both(Tables(spark, root)), wait_seconds)
+
+
+def overnight_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles each zone needs at midnight to serve its day without empty drives."""
+    staged = staging.staged_both(Tables(spark, root)).withColumnRenamed("taxitype", "service_type")
+    return demand.overnight_positions(staged)
+
+
+def publishable_trip_groups(spark: SparkSession, root: str, smallest: int = 5) -> DataFrame:
+    """Trips in groups that single out no journey, each as detailed as its size allows."""
+    t = Tables(spark, root)
+    return publishing.publishable_groups(staging.staged_both(t), t.zones, smallest)

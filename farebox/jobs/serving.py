@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.loads import current_rows
-from ..plans import build, for_hire, models, serving, staging, staging_views
+from ..plans import (build, for_hire, models, revenue_lineage, serving, staging,
+                     staging_views)
 from ..session import tables_root, work_dir
 from ..sources import seed_csv
 from ..sources.tables import Tables
@@ -70,6 +71,13 @@ def monthly_zone_revenue_corrected(spark: SparkSession, root: str) -> DataFrame:
     return stored(models.mart(Tables(spark, root), corrected=True), "monthly_zone_revenue_corrected")
 
 
+def revenue_file_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files behind every revenue figure of the mart as modelled, stored."""
+    t = Tables(spark, root)
+    return stored(revenue_lineage.revenue_by_file(revenue_lineage.traced_fact(t), t.landed),
+                  "revenue_file_lineage")
+
+
 def build_serving_models(spark: SparkSession, root: str, corrected: bool = False,
                          environment: str = "prod", out_root: str | None = None) -> DataFrame:
     """Build the serving layer and run the checks; returns their report.

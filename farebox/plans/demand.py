@@ -74,3 +74,29 @@ def ride_share_potential(trips: DataFrame, wait_seconds: int = 300) -> DataFrame
             .groupBy(*pair)
             .agg(F.sum("n").alias("trips"), F.sum("shareable").alias("shareable_trips"))
             .withColumn("shareable_share", F.col("shareable_trips") / F.col("trips")))
+
+
+def overnight_positions(trips: DataFrame) -> DataFrame:
+    """Vehicles that must stand in each zone at midnight so that no pickup of the day lacks one.
+
+    A vehicle leaves its zone at a pickup and is free where it drops off, from that moment on;
+    it is never moved empty and stays with its service. So a zone needs as many vehicles as
+    its pickups ever run ahead of its dropoffs during the day. One row per service, zone and
+    day with a pickup; trips that don't end after they began are left out.
+    """
+    real = trips.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    event = lambda zone, moment, pickups: F.struct(
+        F.col(zone).alias("locationid"), F.col(moment).alias("moment"),
+        F.lit(pickups).alias("pickups"), F.lit(1 - pickups).alias("dropoffs"))
+    events = F.explode(F.array(event("pickup_locationid", "pickup_datetime", 1),
+                               event("dropoff_locationid", "dropoff_datetime", 0)))
+    moments = (real.select("service_type", events.alias("e"))
+               .groupBy("service_type", "e.locationid", "e.moment")
+               .agg(F.sum("e.pickups").alias("pickups"), F.sum("e.dropoffs").alias("dropoffs"))
+               .withColumn("day", to_day("moment")))
+    so_far = Window.partitionBy("service_type", "locationid", "day").orderBy("moment")
+    return (moments.withColumn("ahead", F.sum(F.col("pickups") - F.col("dropoffs")).over(so_far))
+            .groupBy("service_type", "locationid", "day")
+            .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"),
+                 F.greatest(F.max("ahead"), F.lit(0)).alias("vehicles_needed"))
+            .where("pickups > 0"))

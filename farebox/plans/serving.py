@@ -14,6 +14,8 @@ zone is pre-aggregated in every scan task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +68,18 @@ def known_zones(dim: DataFrame) -> DataFrame:
 
 
 def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame,
-               corrected: bool = False) -> DataFrame:
+               corrected: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Green then yellow staged trips, appended by position, with zone names.
 
+    ``carried`` names columns that both staged tables have after the usual ones.
+
     Each trip pairs with every known zone row matching its pickup id (pickup names)
     and again with every known zone row matching, as written, its pickup id or,
     corrected, its dropoff id (dropoff names). A zone id listed m times therefore
     yields m x m rows; trips whose id matches no known zone disappear.
     """
-    trips = staged_green.toDF(*STAGED_COLUMNS).union(staged_yellow.toDF(*STAGED_COLUMNS))
+    names = [*STAGED_COLUMNS, *carried]
+    trips = staged_green.toDF(*names).union(staged_yellow.toDF(*names))
     zones = integral_ids(known_zones(dim)).select("zone_id", "borough", "zone")
     small = is_small(zones)
     pu = maybe_broadcast(zones.toDF("pu_zone_id", "pickup_borough", "pickup_zone"), small)
@@ -85,7 +90,7 @@ def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, dim: DataFrame
               .join(do, F.col(dropoff_key) == F.col("do_zone_id")))
     return joined.select(
         *[F.col("taxitype").alias("service_type") if c == "service_type" else F.col(c)
-          for c in FACT_COLUMNS])
+          for c in [*FACT_COLUMNS, *carried]])
 
 
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:

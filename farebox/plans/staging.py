@@ -13,6 +13,7 @@ Each service is described once (``ServiceSpec``); one function stages any of the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,8 +95,8 @@ def kept_rows(current: DataFrame, spec: ServiceSpec) -> DataFrame:
     return first_per_key(with_vendor, spec.dedup_keys, dedup_order(current, spec))
 
 
-def shape_staged(kept: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Type, key and label kept raw rows into the 22 staging columns."""
+def shape_staged(kept: DataFrame, spec: ServiceSpec, carried: Sequence[str] = ()) -> DataFrame:
+    """Type, key and label kept raw rows into the 22 staging columns, then the ``carried`` ones."""
     trip_type = (_bigint(kept, "trip_type") if spec.trip_type_from_data
                  else F.lit(1).cast("bigint"))
     cols = [
@@ -115,6 +116,7 @@ def shape_staged(kept: DataFrame, spec: ServiceSpec) -> DataFrame:
         _bigint(kept, "payment_type").alias("payment_type"),
         payment_label("payment_type").alias(spec.payment_desc_name),
         to_money("congestion_surcharge").alias("congestion_surcharge"),
+        *carried,
     ]
     return kept.select(*cols)
 

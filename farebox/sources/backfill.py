@@ -6,6 +6,9 @@ the backfill window); the landing log says which of them landed (an ``ok`` or
 Present months are written to the lake. A missing file never holds the report back: whoever
 runs the backfill delivers the report and then calls ``raise_on_gaps``, which fails naming
 every missing file.
+
+``continue_backfill`` lands month by month and records each finished one, so that a stopped
+backfill goes on where it was.
 """
 
 from __future__ import annotations
@@ -15,10 +18,13 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import file_period
 from ..operators.joins import is_small, maybe_broadcast
+from ..operators.loads import latest_loads
 from . import lake as lake_io
+from .lake import path_exists
 from .tables import Tables
 
 SERVICES = ("yellow", "green", "fhv")
+COMMIT = "period string, run int"
 
 
 class BackfillGapError(RuntimeError):
@@ -76,3 +82,67 @@ def raise_on_gaps(report: DataFrame) -> DataFrame:
     if missing:
         raise BackfillGapError("missing files: " + ", ".join(missing))
     return report
+
+
+def _months_committed(spark: SparkSession, root: str) -> dict[str | None, int]:
+    """The run that committed each month; the key None holds the latest run started."""
+    record = f"{root}/commits"
+    if not path_exists(spark, record):
+        return {}
+    rows = spark.read.schema(COMMIT).parquet(record).groupBy("period").agg(F.max("run")).collect()
+    return dict(map(tuple, rows))
+
+
+def _commit(spark: SparkSession, root: str, period: str | None, run: int) -> None:
+    """Add one line to the record: a month that is complete, or (None) a run that starts."""
+    (spark.createDataFrame([(period, run)], COMMIT).coalesce(1)
+     .write.mode("append").parquet(f"{root}/commits"))
+
+
+def continue_backfill(tables: Tables, root: str, first_month: str = "2019-01",
+                      last_month: str = "2021-07", services=SERVICES) -> DataFrame:
+    """Land the months not yet committed, in calendar order, and return ``landed_by_run``.
+
+    The lake is ``<root>/lake``; ``<root>/commits`` records every month whose files are all in
+    it. A run that was stopped is continued by calling this again: committed months keep their
+    files, the month it was stopped in is written anew, and once all are committed a further
+    run writes nothing. Missing files hold nothing up.
+    """
+    spark = tables.spark
+    done = _months_committed(spark, root)
+    months = [r.period for r in expected_files(spark, first_month, last_month, services[:1])
+              .orderBy("period").collect() if r.period not in done]
+    if not months:
+        return landed_by_run(spark, root)
+    run = max(done.values(), default=0) + 1
+    _commit(spark, root, None, run)
+    # One row per expected file, so the list is bounded by the calendar. Its names and load ids
+    # are constants in each month's filter, which lets the scan skip other files' row groups.
+    loads = {s: {file_name: load for file_name, load, _ in latest_loads(
+                 tables.trips(s).where(file_period("source_file").between(months[0], months[-1])),
+                 tables.landed).collect()} for s in services}
+    for month in months:
+        for s in services:
+            file_name = f"{s}_tripdata_{month}.csv.gz"
+            if file_name in loads[s]:
+                rows = tables.trips(s).where((F.col("source_file") == file_name)
+                                             & F.col("load_id").eqNullSafe(loads[s][file_name]))
+                lake_io.write_lake(lake_io.with_file_partitions(lake_io.typed(rows, s)),
+                                   f"{root}/lake")
+        _commit(spark, root, month, run)
+    return landed_by_run(spark, root)
+
+
+def landed_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file in the backfill's lake: its load, rows, and the run that landed it."""
+    lake = f"{root}/lake"
+    columns = "source_file string, load_id bigint, taxitype string, year int, month int"
+    rows = (spark.read.schema(columns).parquet(lake) if path_exists(spark, lake)
+            else spark.createDataFrame([], columns))
+    files = (rows.groupBy("taxitype", file_period("source_file").alias("period"),
+                          "source_file", "load_id").agg(F.count(F.lit(1)).alias("row_count")))
+    record = spark.createDataFrame(
+        [(p, r) for p, r in _months_committed(spark, root).items() if p], COMMIT)
+    return (files.join(F.broadcast(record), "period")
+            .select("taxitype", "period", "source_file", "load_id", "row_count",
+                    F.col("run").alias("landed_by_run")))

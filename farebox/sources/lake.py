@@ -62,6 +62,12 @@ def with_file_partitions(df: DataFrame, file_col: str = "source_file") -> DataFr
             .withColumn("month", file_month(file_col)))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever storage the path names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def write_lake(rows: DataFrame, lake_root: str) -> None:
     """Write rows (with partition columns) replacing only the months they cover.
 
@@ -88,11 +94,9 @@ def replace_partitions(rows: DataFrame, parts: Iterable[tuple], root: str,
      .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
      .partitionBy(*columns).parquet(root))
     filled = {tuple(map(str, r)) for r in rows.select(*columns).distinct().collect()}
-    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc
     for part in {tuple(map(str, p)) for p in parts} - filled:
         path = root + "".join(f"/{c}={v}" for c, v in zip(columns, part))
-        folder = hadoop(path)
-        if folder.getFileSystem(conf.hadoopConfiguration()).exists(folder):
+        if path_exists(spark, path):
             rows.drop(*columns).limit(0).write.mode("overwrite").parquet(path)
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from farebox.jobs import ingest, reports, serving
-from farebox.plans import demand, for_hire
+from farebox.plans import demand, for_hire, publishing
 from farebox.sources import manifest, seed_csv
 
 MIDNIGHT = datetime(2020, 3, 7)
@@ -115,3 +115,37 @@ def test_jobs_run_on_odd_rows(spark, root_odd):
     assert reports.peak_trips_in_progress(spark, root_odd).count() > 0
     share = reports.ride_share_potential(spark, root_odd)
     assert share.where("shareable_trips = 1 or shareable_trips > trips").count() == 0
+
+
+def test_overnight_positions_match_a_replay(spark, random_trips):
+    """Replays each day's events in order, dropoffs first, counting the vehicles that lack."""
+    events = {}
+    for service, pickup, dropoff, a, b in random_trips:
+        if a is not None and b is not None and a < b:
+            events.setdefault((service, pickup, a.date()), []).append((a, 1))
+            events.setdefault((service, dropoff, b.date()), []).append((b, 0))
+    expected = {}
+    for key, moments in events.items():
+        free = needed = 0
+        for _, is_pickup in sorted(moments):
+            free += -1 if is_pickup else 1
+            needed = max(needed, -free)
+        pickups = sum(p for _, p in moments)
+        if pickups:
+            expected[key] = pickups, len(moments) - pickups, needed
+    got = demand.overnight_positions(spark.createDataFrame(random_trips, TRIPS))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in got.collect()} == expected
+
+
+def test_published_groups(spark):
+    """Three trips a group: two hours of one day join up, boroughs catch the rest."""
+    trips = [(1, 2, at(8.1), 1)] * 3 + [(1, 2, at(9), 1)] * 2 + [(1, 2, at(10), 1)]
+    trips += [(1, 2, at(40), 1), (3, 2, at(50), 1), (3, 2, at(60), None), (9, None, None, 1)]
+    trips = spark.createDataFrame(trips, "pickup_locationid long, dropoff_locationid long, "
+                                  "pickup_datetime timestamp_ntz, total_amount long")
+    trips = trips.withColumn("total_amount", trips.total_amount.cast("decimal(38,9)"))
+    zones = spark.createDataFrame([(1, "A"), (1, "B"), (2, "B"), (3, "A")], "locationid long, borough string")
+    got = publishing.publishable_groups(trips, zones, smallest=3)
+    assert {tuple(r) for r in got.collect()} == {
+        ("zone_hour", at(8), "A", "B", 1, 2, 3, 3), ("zone_day", at(0), "A", "B", 1, 2, 3, 3),
+        ("borough_month", datetime(2020, 3, 1), "A", "B", None, None, 3, 2)}
