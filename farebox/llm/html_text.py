@@ -32,6 +32,8 @@ UNSEEN = {"script", "style", "noscript", "template", "title", "iframe", "object"
 # Tags that format part of a text without ending it.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark "
              "meter q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+# Tags around a whole page, which say nothing about its parts.
+OUTER = {"html", "head"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag of the group ends an open element of it, up to the given containers.
 ENDS = [({"p"}, set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 "
@@ -50,7 +52,7 @@ AROUND = set("ad ads advert advertisement advertising alert author banner bar bi
              "topbar warning widget widgets contentinfo complementary discussion responses".split())
 INSIDE = set("article articlebody body content entry main post story text prose".split())
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-ROUNDS, RATE, PENALTY = 300, 0.5, 0.003
+ROUNDS, RATE, PENALTY = 600, 0.3, 0.003
 
 
 class Page(HTMLParser):
@@ -58,7 +60,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.features, self.texts, self.labels = [-1], [("root",)], [None], [0]
+        self.parents, self.features, self.texts, self.labels = [-1], [("root",)], [None], [1]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.unseen, self.link, self.run, self.linked = "", False, [], 0
         self.feed(html)
@@ -92,7 +94,7 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.unseen:
+        if self.unseen or tag in OUTER:
             return
         if tag in UNSEEN:
             self.unseen = tag
@@ -109,8 +111,8 @@ class Page(HTMLParser):
                 self.close_to(tags, until)
         self.end_text()
         kind = "around" if around else "inside" if inside else "unnamed"
-        label = 1 if "main" in attrs else 0 if "rest" in attrs else None
-        node = self.add(("tag " + tag, kind), None, label)
+        label = 1 if "main" in attrs else 0 if "rest" in attrs or not self.open[1:] else None
+        node = self.add(("tag " + tag, kind, f"{kind} {tag}"), None, label)
         if tag not in VOID:
             self.open.append((tag, node))
 

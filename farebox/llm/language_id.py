@@ -1,13 +1,13 @@
 """Language identification: known words first, shorter and shorter letter groups after.
 
 Training counts the words of a bounded sample of labelled documents per language and
-keeps the most frequent ones; the counts of their letter groups (1 to 4 letters, word
+keeps the most frequent ones of each; the counts of their letter groups (1 to 4 letters, word
 edges included) follow from them. A document's words are scored one by one: a known word
 by its log frequency in each language, an unknown one by the longest letter groups of it
-that are known. The mean score per language decides, and its share among the languages
-is the confidence.
+that are known. The highest total per language decides; its share of the likelihood of all
+languages is the confidence, close to 1 for any text of some length.
 
-The model has at most ``max_words`` words, so it may be sent to every task whatever the
+The model has at most ``max_words`` words a language, so it may be sent to every task whatever the
 size of the corpus.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0, and so is
@@ -24,12 +24,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SAMPLE_DOCS = 2000
-MAX_WORDS = 50_000
+MAX_WORDS = 20_000
 LONGEST = 4
 CACHED_WORDS = 400_000
 
@@ -70,12 +70,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     draw = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) / (1 << 20)
     letters = F.regexp_replace(F.lower(text_col), r"[^\p{L}\s]+", "")
     word = F.explode(F.filter(F.split(letters, r"\s+"), lambda w: w != ""))
+    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     counts = (labelled.where(draw < share).select(F.col(lang_col).alias("lang"), word.alias("word"))
-              .groupBy("word", "lang").count()
-              .groupBy("word").agg(F.sum("count").alias("n"),
+              .groupBy("word", "lang").count().withColumn("place", F.row_number().over(frequent))
+              .groupBy("word").agg(F.min("place").alias("place"),
                                    F.map_from_entries(F.collect_list(F.struct("lang", "count")))
                                    .alias("by_lang"))
-              .orderBy(F.desc("n"), "word").limit(max_words).collect())
+              .where(F.col("place") <= max_words).orderBy("place", "word").collect())
     if not counts:
         return None
     languages = sorted(sizes)

@@ -21,6 +21,15 @@ PAGES = {
     "parts inside the article": (
         f"<main><h1>Yes</h1><div class='cookie-notice'>{LONG}</div><p>{LONG}</p><form><p>no</p></form>"
         f"<section class='comments'><p>{LONG}</p></section></main>", f"Yes {LONG}"),
+    "one paragraph": (f"<html><head><title>no</title></head><body><p>{LONG}</p></body></html>", LONG),
+    "text split by line breaks": (f"<body>{LONG}<br><br>{LONG}<br>\nEnd.</body>", f"{LONG} {LONG} End."),
+    "only preformatted text": (f"<body><pre>{LONG}\n  {LONG}</pre></body>", f"{LONG} {LONG}"),
+    "plain text": (LONG, LONG),
+    "short plain text": ("Closed today.", "Closed today."),
+    "misleading names": (
+        "<body class='has-sidebar'><div class='top-menu'><a>no</a></div><article><h1>Yes</h1>"
+        f"<p class='share-price'>{LONG}</p><p class='comment-on-rules'>{LONG}</p></article>"
+        "<div class='share'><a>no</a></div></body>", f"Yes {LONG} {LONG}"),
 }
 
 

@@ -1,7 +1,10 @@
 """Languages of made-up words: held-out accuracy and the odd cases."""
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm import language_id as lid
@@ -42,3 +45,26 @@ def test_odd_documents(spark, odd_docs, no_docs):
     assert lid.identify(no_docs, model).count() == 0
     assert lid.train(no_docs) is None
     assert {r.lang_pred for r in lid.identify(odd_docs, None).collect()} == {"und"}
+
+
+def test_a_small_language_keeps_its_words(spark):
+    """One language has a hundred times the text of the other; both keep their frequent words."""
+    big = [(i, " ".join(f"a{chr(97 + i % 26)}{chr(97 + j)}" for j in range(20)) * 5, "aa") for i in range(200)]
+    docs = spark.createDataFrame([*big, (999, "uv uw uv uw", "bb")], "doc_id long, text string, lang string")
+    model = lid.train(docs, max_words=10)
+    assert {"uv", "uw"} <= set(model.word_rows) and len(model.word_rows) == 12
+
+
+def test_scores_match_a_plain_dictionary(spark):
+    """Known words by their smoothed share among all of a language's known words."""
+    docs = labelled(spark, 20, 3)
+    model, rows = lid.train(docs), docs.collect()
+    counts = {x: Counter(w for r in rows if r.lang == x for w in r.text.split()) for x in LETTERS}
+    words = set().union(*counts.values())
+    for text in [r.text for r in rows[:9]] + [rows[0].text[:40].rsplit(" ", 1)[0] + " " + rows[1].text[:40].rsplit(" ", 1)[0]]:
+        total = {x: sum(math.log((c[w] + 1) / (c.total() + len(words))) for w in text.split())
+                 for x, c in counts.items()}
+        best = max(total, key=total.get)
+        lang, score = lid.Scorer(model).predict(text)
+        assert lang == best
+        assert score == pytest.approx(1 / sum(math.exp(t - total[best]) for t in total.values()))
