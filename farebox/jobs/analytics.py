@@ -1,16 +1,16 @@
-"""Jobs for the graph ranking and the learned models over the corrected fact."""
+"""Jobs for the graph ranking and the learned models, which read the stored corrected fact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import graph, ml, models
+from ..plans import graph, ml
 from ..session import checkpoint_root
-from ..sources.tables import Tables
+from .serving import current_fact
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return models.fact(Tables(spark, root), corrected=True)
+    return current_fact(spark, root)
 
 
 def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:

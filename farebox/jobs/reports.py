@@ -1,5 +1,5 @@
-"""Jobs for the analytical reports. Reports over trips read the corrected fact
-table; the ranking reports read the revenue mart as written."""
+"""Jobs for the analytical reports. Reports over trips read the stored corrected fact
+table; the ranking reports group the stored fact as written into the revenue mart."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.loads import current_rows
-from ..plans import demand, models, publishing, reports, staging
+from ..plans import demand, publishing, reports, staging
+from ..plans.serving import monthly_zone_revenue
 from ..sources.tables import Tables
+from .serving import current_fact
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return models.fact(Tables(spark, root), corrected=True)
+    return current_fact(spark, root)
 
 
 def _mart(spark: SparkSession, root: str) -> DataFrame:
-    return models.mart(Tables(spark, root), corrected=False)
+    return monthly_zone_revenue(current_fact(spark, root, corrected=False))
 
 
 def daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +63,7 @@ def hourly_pickup_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_trip_share(spark: SparkSession, root: str) -> DataFrame:
     """Monthly share of trips touching an airport zone, per service."""
-    t = Tables(spark, root)
-    return reports.airport_trip_share(models.fact(t, corrected=True), t.zones)
+    return reports.airport_trip_share(_fact(spark, root), Tables(spark, root).zones)
 
 
 def vendor_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +108,7 @@ def monthly_service_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Known zones without pickups in a month that their service has trips."""
-    t = Tables(spark, root)
-    return reports.zone_coverage_gaps(models.fact(t, corrected=True), t.zones)
+    return reports.zone_coverage_gaps(_fact(spark, root), Tables(spark, root).zones)
 
 
 def approx_distinct_trips_per_zone(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,14 @@ Every store is a whole-table overwrite, so rebuilding gives the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.expressions import month_start
+from ..sources.lake import path_exists
 from ..sources.tables import Tables
 from . import quality, serving, staging, staging_views
 
@@ -51,6 +56,37 @@ def store_model(df: DataFrame, name: str, root: str) -> DataFrame:
     return stored.select(*df.columns)
 
 
+def input_state(tables: Tables, names: Sequence[str]) -> str:
+    """A digest of the tables' files (path, size, modification time), without reading them."""
+    files = reduce(DataFrame.unionByName, [
+        tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(tables.path(name)).select("path", "length", "modificationTime") for name in names])
+    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64(*files.columns)))
+    return "-".join(str(value) for value in state.first())
+
+
+def rebuild_model(model: DataFrame, name: str, root: str, state: str) -> DataFrame:
+    """Replace the model ``name`` under ``root``, noting the state of the inputs it is built from.
+
+    The old note goes first, so a build that stops midway is never taken for a finished one.
+    """
+    note = lambda text: store(model.sparkSession.range(1).select(F.lit(text).alias("state")),
+                              f"{root}/{name}_inputs")
+    note("being built")
+    stored = store_model(model, name, root)
+    note(state)
+    return stored
+
+
+def current_model(spark: SparkSession, name: str, root: str, state: str,
+                  model: Callable[[], DataFrame]) -> DataFrame:
+    """The stored model ``name``, built anew only if it is missing or its inputs have changed."""
+    note = f"{root}/{name}_inputs"
+    if path_exists(spark, note) and [r.state for r in spark.read.parquet(note).collect()] == [state]:
+        return spark.read.parquet(f"{root}/{name}").drop("pickup_month")
+    return rebuild_model(model(), name, root, state)
+
+
 def build_serving_models(spark: SparkSession, tables: Tables, out_root: str,
                          corrected: bool = False, environment: str = "prod") -> DataFrame:
     """Build seed, staging views, dimension, fact and mart; return the stored check report."""

@@ -1,6 +1,6 @@
 """Model graph: how the serving models are derived from the raw tables.
 
-Functions here compose staging and serving; reports call them to get their inputs.
+Functions here compose staging and serving; ``jobs.serving`` stores what they give.
 """
 
 from __future__ import annotations
@@ -20,8 +20,3 @@ def fact(tables: Tables, corrected: bool = False) -> DataFrame:
     """The fact table built from staged green and yellow trips and the dimension."""
     return serving.fact_trips(staging.stage_green(tables), staging.stage_yellow(tables),
                               dim(tables, corrected), corrected)
-
-
-def mart(tables: Tables, corrected: bool = False) -> DataFrame:
-    """The monthly zone revenue mart built from the fact table."""
-    return serving.monthly_zone_revenue(fact(tables, corrected))

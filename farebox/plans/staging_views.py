@@ -39,7 +39,7 @@ WHERE place = 1"""
 
 def staging_sql(tables: Tables, spec: ServiceSpec) -> str:
     """The SELECT text of one service's staged trips."""
-    folder = lambda name: f"parquet.`{tables.root.rstrip('/')}/{name}.parquet`"
+    folder = lambda name: f"parquet.`{tables.path(name)}`"
     hint = "/*+ BROADCAST(latest) */" if is_small(tables.landed) else ""
     return STAGED_ROWS.format(
         service=spec.name, vendor=spec.vendor, pickup=spec.pickup, dropoff=spec.dropoff,
@@ -52,11 +52,18 @@ def staging_sql(tables: Tables, spec: ServiceSpec) -> str:
                                     landed=folder("landed_files")))
 
 
-def publish(tables: Tables, spec: ServiceSpec, limit: int | None = None) -> str:
+def publish(tables: Tables, spec: ServiceSpec, limit: int | None = None,
+            database: str | None = None) -> str:
     """Create or replace the service's staging view, of all rows or of those with the ``limit``
-    smallest trip ids; returns its name."""
-    name = f"stg_{spec.name}_tripdata"
+    smallest trip ids; returns its name.
+
+    The view ends with the session, or, if a ``database`` is named, stays in the catalog.
+    """
+    name, kind = f"stg_{spec.name}_tripdata", "TEMPORARY VIEW"
+    if database:
+        tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        name, kind = f"{database}.{name}", "VIEW"
     cap = f" ORDER BY tripid LIMIT {limit}" if limit else ""
-    tables.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS "
+    tables.spark.sql(f"CREATE OR REPLACE {kind} {name} AS "
                      f"SELECT * FROM ({staging_sql(tables, spec)}){cap}")
     return name

@@ -52,6 +52,9 @@ class Tables:
             self._cache[name] = spread(df) if name in CPU_HEAVY_TABLES else df
         return self._cache[name]
 
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}.parquet"
+
     def trips(self, service: str) -> DataFrame:
         return self.table(TRIP_TABLES[service])
 

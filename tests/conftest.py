@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["yellow_trips", "green_trips", "fhv_trips", "zone_lookup", "landed_files",
-          "trip_csv_lines"]
+          "trip_csv_lines", "zone_deliveries"]
 
 
 def data_dir(scale: str) -> str:

@@ -4,6 +4,9 @@ shuffle, filters reach the scan, and no Python runs inside the core queries."""
 import pytest
 
 from farebox.jobs import quality, reports, serving
+from farebox.plans import models
+from farebox.plans.reports import daily_trip_counts
+from farebox.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -12,7 +15,7 @@ def _plan(df) -> str:
 
 
 def test_fact_joins_zones_by_broadcast(spark, root_small):
-    plan = _plan(serving.fact_trips_corrected(spark, root_small))
+    plan = _plan(models.fact(Tables(spark, root_small), corrected=True))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 4
 
@@ -23,7 +26,11 @@ def test_dedup_limits_before_shuffle(spark, root_small):
     assert "PushedFilters: [IsNotNull(VendorID)" in plan
 
 
-@pytest.mark.parametrize("job", [serving.monthly_zone_revenue, quality.quality_report,
+def fact_as_built(spark, root):
+    return models.fact(Tables(spark, root))
+
+
+@pytest.mark.parametrize("job", [fact_as_built, serving.monthly_zone_revenue, quality.quality_report,
                                  reports.daily_trip_counts, reports.zone_coverage_gaps])
 def test_no_python_in_core_plans(spark, root_small, job):
     plan = _plan(job(spark, root_small))
@@ -32,10 +39,16 @@ def test_no_python_in_core_plans(spark, root_small, job):
 
 
 def test_scans_read_only_needed_columns(spark, root_small):
-    plan = _plan(reports.daily_trip_counts(spark, root_small))
+    plan = _plan(daily_trip_counts(fact_as_built(spark, root_small)))
     assert "ehail_fee" not in plan
 
 
+def test_reports_read_the_stored_fact(spark, root_small):
+    plan = _plan(reports.daily_trip_counts(spark, root_small))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Window" not in plan
+    assert "ReadSchema: struct<service_type:string,pickup_datetime" in plan and "tolls_amount" not in plan
+
+
 def test_broadcast_budget_counts_bytes(spark):
     from farebox.operators import joins
     narrow = spark.range(1000).select("id")
