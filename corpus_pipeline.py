@@ -1,8 +1,9 @@
 """The corpus pipeline: documents in, encoded training documents out.
 
 Each stage takes ``(spark, docs, root)``, ``root`` being the folder of input tables, and
-works on what the stage before it kept. All but the last return the columns of the
-documents they were given, and none changes a value, whatever the columns are called.
+works on what the stage before it kept. Each returns the columns of the documents it was
+given, whatever they are called, and changes no value; what it finds out about a document
+for later use follows them as new columns.
 """
 
 from __future__ import annotations
@@ -19,22 +20,31 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
 
 
+def new_column(docs: DataFrame, name: str) -> str:
+    """The name itself, or one ending in ``_new`` if the documents have such a column already."""
+    return name + "_new" if name in {c.lower() for c in docs.columns} else name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that no quality rule rejects."""
     return quality_rules.judge(whole_rows(docs), "row.text").where("kept").select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents whose text is in a recognised language.
+    """Keep the documents in a recognised language and add it as ``lang_pred``.
 
-    This can only reject texts without letters: any other text gets the most likely of
-    the languages learned. Without labels to learn from, every text with letters stays.
+    Texts without letters go, and so do documents labelled with one of the languages learned
+    whose text is in another. A label that was not learned cannot be checked and stays.
+    Without labels to learn from, every text with letters stays, its language ``und``.
     """
-    model = jobs.language_classifier(docs)
+    model, name = jobs.language_classifier(docs), new_column(docs, "lang_pred")
     if model is None:
-        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+        return (docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+                .select(*[F.col(f"`{c}`") for c in docs.columns], F.lit(language_id.UNKNOWN).alias(name)))
     found = language_id.identify(whole_rows(docs), model, "row.text")
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
+    mislabelled = F.col("row.lang").isin(model.languages) & (F.col("row.lang") != F.col("lang_pred"))
+    return (found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.coalesce(mislabelled, F.lit(False)))
+            .select("row.*", F.col("lang_pred").alias(name)))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -64,8 +74,7 @@ def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     If a document has such a column itself, it stays and the new one's name ends in ``_new``.
     """
-    names = {c.lower() for c in docs.columns}
-    ids, n_tokens = (c + "_new" if c in names else c for c in ("ids", "n_tokens"))
+    ids, n_tokens = (new_column(docs, c) for c in ("ids", "n_tokens"))
     found = bpe.encode_texts(whole_rows(docs), bpe.tokenizer_file(jobs.WORD_TOKENIZER), "row.text")
     return found.select("row.*", F.col("ids").alias(ids), F.size("ids").cast("bigint").alias(n_tokens))
 

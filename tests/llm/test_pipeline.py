@@ -1,6 +1,7 @@
 """The pipeline on real tables: every stage keeps the documents' columns and drops rows."""
 
 import random
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from .conftest import DOCS, sentence
 def test_stages(spark, root_small):
     docs = spark.read.parquet(f"{root_small}/documents.parquet")
     out = p.run(spark, root_small)
-    assert out.columns == [*docs.columns, "ids", "n_tokens"]
+    assert out.columns == [*docs.columns, "lang_pred", "ids", "n_tokens"]
     assert 0 < out.count() < docs.count()
     assert out.select("doc_id").distinct().count() == out.count()
 
@@ -43,6 +44,17 @@ def test_unlabelled_documents_with_letters_stay(spark, root_small):
     assert sorted(r.doc_id for r in kept) == [0, 1]
 
 
+def test_mislabelled_documents_go_and_the_language_stays(spark, root_small):
+    # made-up words of two alphabets; the last two documents carry a wrong and an unlearned label
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 40, letters), lang, None) for i, (letters, lang) in enumerate(
+        [("abcde", "aa"), ("vwxyz", "bb")] * 20 + [("abcde", None), ("vwxyz", "aa")])]
+    rare = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 5 == 0)  # held out
+    docs = spark.createDataFrame([*rows, (rare, sentence(rng, 40, "abcde"), "cc", None)], DOCS)
+    kept = {r.doc_id: r.lang_pred for r in p.known_language(spark, docs, root_small).collect()}
+    assert kept == {i: "aa" if i % 2 == 0 else "bb" for i in range(41)} | {rare: "aa"}
+
+
 def test_own_columns_and_repeated_rows_stay_as_they_are(spark, root_small):
     rng = random.Random(5)
     texts = [sentence(rng, 80) for _ in range(6)]
