@@ -258,7 +258,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sketch = F.when(alone, F.any_value("sketch")).alias("sketch")
     groups = saved(filled.groupBy("alike").agg(
         F.min("row").alias("group"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"),
-        sketch), "groups")
+        (F.min("whole") < F.max("whole")).alias("several"), sketch), "groups")
     grouped = saved(members.join(groups.select("alike", "group"), "alike")
                     .select("key", "group", "id", "text_hash", "n", "sketch"), "grouped")
 
@@ -284,9 +284,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                         F.count("*").alias("parts")).where("parts > 1").select("shingle", "largest"))
         return parts, saved(apart.join(largest, "shingle"), f"apart-{name}")
 
-    places = groups.select("group", "n", "sketch", F.posexplode("prefix").alias("place", "shingle"))
-    common = places.groupBy("shingle").count().where("count > 1").select("shingle")
-    meeting = saved(places.join(common, "shingle"), "meeting")
+    places = groups.select("group", "n", "sketch", "several", F.posexplode("prefix").alias("place", "shingle"))
+    # members of one group meet at its first shingle, also if no other group has it
+    common = (places.groupBy("shingle").agg(F.count("*").alias("count"), F.bool_or(
+        F.col("several") & (F.col("place") == 0)).alias("inside")).where("count > 1 or inside").select("shingle"))
+    meeting = saved(places.drop("several").join(common, "shingle"), "meeting")
     alone = meeting.groupBy("group", "n").count().select(
         "group", (F.col("n") * (100 - percent) / 100 - F.col("count")).alias("alone"))
     side = F.struct("group", "n", "place", "sketch")

@@ -56,6 +56,16 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, frequent):
     assert len({c for _, c in got.values()}) < len(docs) - 20
 
 
+def test_links_within_a_group_that_shares_its_first_shingles_with_no_other(spark):
+    """Four sets of one size begin alike in hash order; two pairs of them link, and no more."""
+    words = sorted((f"w{i}" for i in range(400)), key=lambda w: next(j.shingle_sets([w], 1))[0])
+    first, rest = words[:20], words[20:]
+    texts = [first + rest[:80], first + rest[1:81], first + rest[100:180], first + rest[101:181]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in j.similar_documents(rows, size=1).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = odd_docs.collect()
     want = plain_components({r.doc_id: r.text for r in rows if r.doc_id is not None})
