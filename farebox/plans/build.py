@@ -28,13 +28,15 @@ from . import quality, serving, staging, staging_views
 DEV_ROWS = 100
 
 
-def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None,
+          arranged: bool = False) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 
     A partitioned table is rebalanced on its partition columns first, so each
-    partition is written as a few right-sized files.
+    partition is written as a few right-sized files, unless its rows are ``arranged``
+    by them already.
     """
-    if partition_by:
+    if partition_by and not arranged:
         df = df.hint("rebalance", *partition_by)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
               .option("compression", "snappy"))
@@ -44,15 +46,16 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path)
 
 
-def store_model(df: DataFrame, name: str, root: str) -> DataFrame:
+def store_model(df: DataFrame, name: str, root: str, arranged: bool = False) -> DataFrame:
     """Replace the model ``name`` under ``root`` and return it as stored.
 
-    A model with pickup times is stored by pickup month.
+    A model with pickup times is stored by pickup month; ``arranged`` if it comes in ranges of them.
     """
     if "pickup_datetime" not in df.columns:
         return store(df, f"{root}/{name}")
     month = month_start("pickup_datetime").cast("date")
-    stored = store(df.withColumn("pickup_month", month), f"{root}/{name}", ["pickup_month"])
+    stored = store(df.withColumn("pickup_month", month), f"{root}/{name}", ["pickup_month"],
+                   arranged)
     return stored.select(*df.columns)
 
 
@@ -68,12 +71,13 @@ def input_state(tables: Tables, names: Sequence[str]) -> str:
 def rebuild_model(model: DataFrame, name: str, root: str, state: str) -> DataFrame:
     """Replace the model ``name`` under ``root``, noting the state of the inputs it is built from.
 
+    The model comes in ranges of pickup times, as ``models.fact`` gives it.
     The old note goes first, so a build that stops midway is never taken for a finished one.
     """
     note = lambda text: store(model.sparkSession.range(1).select(F.lit(text).alias("state")),
                               f"{root}/{name}_inputs")
     note("being built")
-    stored = store_model(model, name, root)
+    stored = store_model(model, name, root, arranged=True)
     note(state)
     return stored
 

@@ -17,6 +17,10 @@ def dim(tables: Tables, corrected: bool = False) -> DataFrame:
 
 
 def fact(tables: Tables, corrected: bool = False) -> DataFrame:
-    """The fact table built from staged green and yellow trips and the dimension."""
-    return serving.fact_trips(staging.stage_green(tables), staging.stage_yellow(tables),
+    """The fact table built from staged green and yellow trips and the dimension.
+
+    Its partitions hold ranges of pickup times, ready to be stored by month.
+    """
+    return serving.fact_trips(staging.stage_green(tables, by_time=True),
+                              staging.stage_yellow(tables, by_time=True),
                               dim(tables, corrected), corrected)

@@ -25,6 +25,9 @@ from ..operators.dedup import first_per_key, ordering
 from ..operators.loads import current_rows
 from ..sources.tables import Tables
 
+# Rows that one task sorts, at most about 150 MB, where staging comes in ranges of pickup times.
+ROWS_PER_RANGE = 500_000
+
 MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
                  "improvement_surcharge", "total_amount", "congestion_surcharge"]
 
@@ -121,19 +124,27 @@ def shape_staged(kept: DataFrame, spec: ServiceSpec, carried: Sequence[str] = ()
     return kept.select(*cols)
 
 
-def stage_trips(raw: DataFrame, landed: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Staged trips of one service from its raw table and the landing log."""
-    return shape_staged(kept_rows(current_rows(raw, landed), spec), spec)
+def stage_trips(raw: DataFrame, landed: DataFrame, spec: ServiceSpec,
+                by_time: bool = False) -> DataFrame:
+    """Staged trips of one service from its raw table and the landing log.
+
+    With ``by_time`` each partition holds a range of pickup times. The rows of one dedup key are
+    then together as well, so a table stored by pickup month needs no second shuffle.
+    """
+    current = current_rows(raw, landed)
+    if by_time:
+        current = current.repartitionByRange(-(-raw.count() // ROWS_PER_RANGE) or 1, spec.pickup)
+    return shape_staged(kept_rows(current, spec), spec)
 
 
-def stage_green(tables: Tables) -> DataFrame:
+def stage_green(tables: Tables, by_time: bool = False) -> DataFrame:
     """Staged green trips from the tables under ``tables``."""
-    return stage_trips(tables.green, tables.landed, GREEN)
+    return stage_trips(tables.green, tables.landed, GREEN, by_time)
 
 
-def stage_yellow(tables: Tables) -> DataFrame:
+def stage_yellow(tables: Tables, by_time: bool = False) -> DataFrame:
     """Staged yellow trips from the tables under ``tables``."""
-    return stage_trips(tables.yellow, tables.landed, YELLOW)
+    return stage_trips(tables.yellow, tables.landed, YELLOW, by_time)
 
 
 def with_common_names(staged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ shuffle, filters reach the scan, and no Python runs inside the core queries."""
 import pytest
 
 from farebox.jobs import quality, reports, serving
-from farebox.plans import models
+from farebox.plans import models, staging
 from farebox.plans.reports import daily_trip_counts
 from farebox.sources.tables import Tables
 
@@ -26,6 +26,13 @@ def test_dedup_limits_before_shuffle(spark, root_small):
     assert "PushedFilters: [IsNotNull(VendorID)" in plan
 
 
+def test_fact_is_shuffled_once_for_dedup_and_months(spark, root_small, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_RANGE", 100)
+    plan = _plan(models.fact(Tables(spark, root_small)))
+    assert plan.count("Exchange rangepartitioning(") == 2  # green and yellow
+    assert "hashpartitioning(VendorID" not in plan
+
+
 def fact_as_built(spark, root):
     return models.fact(Tables(spark, root))
 
