@@ -34,12 +34,12 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
     A partitioned table is rebalanced on its partition columns first, so each
     partition is written as a few right-sized files, unless its rows are ``arranged``
-    by them already.
+    by them already. Files are packed with zstd, as hashed trip ids hardly shrink under snappy.
     """
     if partition_by and not arranged:
         df = df.hint("rebalance", *partition_by)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-              .option("compression", "snappy"))
+              .option("compression", "zstd"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -130,8 +130,10 @@ def stage_trips(raw: DataFrame, landed: DataFrame, spec: ServiceSpec,
 
     With ``by_time`` each partition holds a range of pickup times. The rows of one dedup key are
     then together as well, so a table stored by pickup month needs no second shuffle.
+
+    File and load are dropped before the shuffle: rows that differ in nothing else are staged alike.
     """
-    current = current_rows(raw, landed)
+    current = current_rows(raw, landed).drop("source_file", "load_id")
     if by_time:
         current = current.repartitionByRange(-(-raw.count() // ROWS_PER_RANGE) or 1, spec.pickup)
     return shape_staged(kept_rows(current, spec), spec)

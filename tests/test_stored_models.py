@@ -34,3 +34,13 @@ def test_stored_fact_equals_a_fresh_one(spark, root_odd):
     fresh = models.fact(Tables(spark, root_odd), corrected=True)
     assert stored.dtypes == fresh.dtypes
     assert stored.exceptAll(fresh).isEmpty() and fresh.exceptAll(stored).isEmpty()
+
+
+def test_fact_moves_and_stores_no_more_than_it_needs(spark, root_small):
+    tables = Tables(spark, root_small)
+    rows = models.fact(tables)._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in rows.splitlines() if "RepartitionByExpression" in line]
+    ordered = [line for line in rows.splitlines() if "Window [" in line]
+    assert len(moved) == len(ordered) == 2 and not any("source_file" in line for line in ordered)
+    serving.fact_trips_corrected(spark, root_small)
+    assert all(f.endswith(".zstd.parquet") for f in fact_files(spark))
