@@ -43,6 +43,10 @@ def test_pagerank_matches_brute_force(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_zone_flow_pagerank_reads_the_trips_once(spark, root_small):
+    assert jobs.zone_flow_pagerank(spark, root_small).inputFiles() == []
+
+
 def test_zone_flow_pagerank_counts_and_sum(spark, root_small):
     out = jobs.zone_flow_pagerank(spark, root_small).collect()
     fact = jobs._fact(spark, root_small)
