@@ -85,8 +85,7 @@ def validate_and_quarantine_trips(spark: SparkSession, root: str,
     out = out_dir or work_dir(spark, "quarantine")
     counts = []
     for spec in rc.SERVICES_WITH_STAGING:
-        classified = rc.classify_trips(rc.with_row_ids(rc.current_by_service(t, spec)),
-                                       t.zones, spec).drop("_row_id")
+        classified = rc.classify_trips(rc.current_by_service(t, spec), t.zones, spec)
         accepted_path = f"{out}/accepted/{spec.name}"
         quarantine_path = f"{out}/quarantine/{spec.name}"
         (classified.where(F.col("reason") == "accepted").drop("reason", "taxitype")

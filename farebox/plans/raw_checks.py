@@ -15,7 +15,7 @@ from ..functions.aggregates import count_if
 from ..functions.expressions import (ACCEPTED_PAYMENT_TYPES, MONEY, exact_difference, file_month, file_period,
                                      file_service, file_year, month_start, normalise_base,
                                      seconds_between)
-from ..operators.dedup import first_per_key
+from ..operators.dedup import number_by_key, ordering
 from ..operators.joins import is_small, maybe_broadcast
 from ..operators.loads import current_rows
 from ..sources.tables import Tables
@@ -177,43 +177,31 @@ QUARANTINE_REASONS = ["null_vendor", "unknown_pickup_zone", "unknown_dropoff_zon
 def classify_trips(current: DataFrame, zones: DataFrame, spec: ServiceSpec) -> DataFrame:
     """Current raw rows with ``reason``: the first failing check, else ``accepted``.
 
-    ``current`` must carry a stable ``_row_id`` (see ``with_row_ids``). The row staging
-    keeps per key is found with the group-limited dedup and flagged back by id, so a
-    hot key is reduced before its shuffle.
+    The row staging keeps is the first of its key. All columns take part in the order, so every
+    reading of the plan gives the same row its reason, and the trips are shuffled only once.
     """
-    order = dedup_order(current, spec) + [F.col("_row_id").asc()]
-    kept = (first_per_key(current.where(F.col(spec.vendor).isNotNull()), spec.dedup_keys, order)
-            .select(F.col("_row_id").alias("_kept_id")))
+    order = dedup_order(current, spec)
+    rest = [c for c in current.columns if c not in (*spec.dedup_keys, *spec.tiebreak)]
+    numbered = number_by_key(current, spec.dedup_keys, order + ordering(rest), "_place")
     ids = (zones.where(F.col("locationid").isNotNull())
            .select(F.col("locationid").cast("bigint").alias("id")).distinct())
     small = is_small(ids)
     pu = maybe_broadcast(ids.toDF("_pu_id"), small)
     do = maybe_broadcast(ids.toDF("_do_id"), small)
-    flagged = (current.join(pu, F.col("PULocationID") == F.col("_pu_id"), "left")
-               .join(do, F.col("DOLocationID") == F.col("_do_id"), "left")
-               .join(kept, F.col("_row_id") == F.col("_kept_id"), "left"))
+    flagged = (numbered.join(pu, F.col("PULocationID") == F.col("_pu_id"), "left")
+               .join(do, F.col("DOLocationID") == F.col("_do_id"), "left"))
     pay = F.col("payment_type")
     reason = (F.when(F.col(spec.vendor).isNull(), "null_vendor")
               .when(F.col("_pu_id").isNull(), "unknown_pickup_zone")
               .when(F.col("_do_id").isNull(), "unknown_dropoff_zone")
               .when(pay.isNotNull() & ~pay.isin(ACCEPTED_PAYMENT_TYPES), "bad_payment_type")
-              .when(F.col("_kept_id").isNull(), "duplicate_key")
+              .when(F.col("_place") > 1, "duplicate_key")
               .otherwise("accepted"))
     return (flagged.withColumn("reason", reason)
-            .drop("_pu_id", "_do_id", "_kept_id")
+            .drop("_pu_id", "_do_id", "_place")
             .withColumn("taxitype", F.lit(spec.name)))
 
 
-def with_row_ids(df: DataFrame) -> DataFrame:
-    """Rows with a ``_row_id`` that stays fixed however often the plan is read.
-
-    The ids are assigned once and the rows checkpointed to the session's checkpoint
-    folder, so every later branch (dedup and flagging) sees the same ids, also after
-    a lost executor forces a recomputation.
-    """
-    return df.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-
-
 def current_by_service(tables: Tables, spec: ServiceSpec) -> DataFrame:
     """Current rows (latest load of each file) of one service's trip table."""
     return current_rows(tables.trips(spec.name), tables.landed)

@@ -107,3 +107,13 @@ def test_quarantine_counts_match_reference_sql(spark, request, root_name):
     root = request.getfixturevalue(root_name)
     assert_same(jobs.validate_and_quarantine_trips(spark, root),
                 sql.VALIDATE_AND_QUARANTINE_TRIPS_SQL, root)
+
+
+def test_quarantine_keeps_the_same_repeat_in_every_reading(spark, root_small):
+    green = spark.read.parquet(f"{root_small}/green_trips.parquet").where("VendorID = 1").limit(1)
+    fees = [green.withColumn("ehail_fee", F.lit(fee).cast("double")) for fee in (2.0, 1.0, None)]
+    zones = green.select(F.explode(F.array("PULocationID", "DOLocationID")).alias("locationid"))
+    for order in (fees, fees[::-1]):
+        rows = order[0].unionByName(order[1]).unionByName(order[2]).withColumn("payment_type", F.lit(1))
+        got = {r.ehail_fee: r.reason for r in rc.classify_trips(rows, zones.distinct(), rc.GREEN).collect()}
+        assert got == {1.0: "accepted", 2.0: "duplicate_key", None: "duplicate_key"}
