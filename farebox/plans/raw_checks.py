@@ -19,7 +19,8 @@ from ..operators.dedup import number_by_key, ordering
 from ..operators.joins import is_small, maybe_broadcast
 from ..operators.loads import current_rows
 from ..sources.tables import Tables
-from .staging import FHV, GREEN, STAGED_COLUMNS, YELLOW, ServiceSpec, dedup_order, kept_rows
+from .staging import (FHV, GREEN, ROWS_PER_RANGE, STAGED_COLUMNS, YELLOW, ServiceSpec, dedup_order,
+                      kept_rows)
 
 _CHARGES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
             "improvement_surcharge", "congestion_surcharge"]
@@ -27,13 +28,19 @@ _CHARGES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
 
 def duplicate_keys(current: DataFrame, spec: ServiceSpec) -> DataFrame:
     """(vendor, pickup) keys held by two or more current rows, with the number of
-    distinct whole rows among them (NULLs compare equal)."""
-    whole = F.struct(*[F.col(c) for c in current.columns])
-    return (current.where(F.col(spec.vendor).isNotNull())
-            .groupBy(F.col(spec.vendor).cast("bigint").alias("vendorid"),
-                     F.col(spec.pickup).alias("pickup_datetime"))
+    distinct whole rows among them (NULLs compare equal).
+
+    The tasks that compare whole rows grow in number with the trips, not in size.
+    """
+    rows = current.where(F.col(spec.vendor).isNotNull()).select(
+        F.col(spec.vendor).cast("bigint").alias("vendorid"),
+        F.col(spec.pickup).alias("pickup_datetime"),
+        F.struct(*[F.col(c) for c in current.columns]).alias("whole"))
+    tasks = -(-current.count() // ROWS_PER_RANGE) or 1
+    return (rows.repartition(tasks, "vendorid", "pickup_datetime")
+            .groupBy("vendorid", "pickup_datetime")
             .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(whole).alias("distinct_rows"))
+                 F.count_distinct("whole").alias("distinct_rows"))
             .where(F.col("row_count") > 1)
             .select(F.lit(spec.name).alias("taxitype"), "vendorid", "pickup_datetime",
                     "row_count", "distinct_rows",

@@ -117,3 +117,10 @@ def test_quarantine_keeps_the_same_repeat_in_every_reading(spark, root_small):
         rows = order[0].unionByName(order[1]).unionByName(order[2]).withColumn("payment_type", F.lit(1))
         got = {r.ehail_fee: r.reason for r in rc.classify_trips(rows, zones.distinct(), rc.GREEN).collect()}
         assert got == {1.0: "accepted", 2.0: "duplicate_key", None: "duplicate_key"}
+
+
+def test_duplicate_keys_uses_more_tasks_for_more_trips(spark, root_small, monkeypatch):
+    current = spark.read.parquet(f"{root_small}/green_trips.parquet")
+    monkeypatch.setattr(rc, "ROWS_PER_RANGE", 50)
+    tasks = -(-current.count() // 50)
+    assert tasks > 8 and rc.duplicate_keys(current, rc.GREEN).rdd.getNumPartitions() == tasks
