@@ -96,12 +96,12 @@ def build_serving_models(spark: SparkSession, tables: Tables, out_root: str,
     """Build seed, staging views, dimension, fact and mart; return the stored check report."""
     seed = store(serving.seed_zones(tables.zones), f"{out_root}/seed_zone_lookup")
     limit = DEV_ROWS if environment == "dev" else None
-    green, yellow = (spark.table(staging_views.publish(tables, spec, limit))
+    green, yellow = (spark.table(staging_views.publish(tables, spec, limit, by_time=True))
                      for spec in (staging.GREEN, staging.YELLOW))
     dim = store(serving.dim_zones(seed, corrected), f"{out_root}/dim_zones")
     fact = serving.fact_trips(green, yellow, dim, corrected)
     stored_fact = store(fact.withColumn("pickup_month", month_start("pickup_datetime").cast("date")),
-                        f"{out_root}/fact_trips", ["pickup_month"])
+                        f"{out_root}/fact_trips", ["pickup_month"], arranged=True)
     store(serving.monthly_zone_revenue(stored_fact.drop("pickup_month")),
           f"{out_root}/dm_monthly_zone_revenue")
     return store(quality.quality_report(green, yellow, seed), f"{out_root}/quality_report")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from ..functions.expressions import PAYMENT_LABELS
 from ..operators.joins import is_small
 from ..sources.tables import TRIP_TABLES, Tables
-from .staging import MONEY_COLUMNS, ServiceSpec
+from .staging import MONEY_COLUMNS, ROWS_PER_RANGE, ServiceSpec
 
 CURRENT_ROWS = """
 SELECT {hint} t.* FROM {trips} t LEFT SEMI JOIN (
@@ -37,26 +37,31 @@ FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS plac
 WHERE place = 1"""
 
 
-def staging_sql(tables: Tables, spec: ServiceSpec) -> str:
-    """The SELECT text of one service's staged trips."""
+def staging_sql(tables: Tables, spec: ServiceSpec, by_time: bool = False) -> str:
+    """The SELECT text of one service's staged trips, ``by_time`` as in ``staging.stage_trips``."""
     folder = lambda name: f"parquet.`{tables.path(name)}`"
-    hint = "/*+ BROADCAST(latest) */" if is_small(tables.landed) else ""
+    hints = ["BROADCAST(latest)"] if is_small(tables.landed) else []
+    if by_time:
+        ranges = -(-tables.trips(spec.name).count() // ROWS_PER_RANGE) or 1
+        hints.append(f"REPARTITION_BY_RANGE({ranges}, {spec.pickup})")
+    hint = f"/*+ {', '.join(hints)} */" if hints else ""
     return STAGED_ROWS.format(
         service=spec.name, vendor=spec.vendor, pickup=spec.pickup, dropoff=spec.dropoff,
         trip_type="trip_type" if spec.trip_type_from_data else "1",
         money=", ".join(f"CAST({c} AS decimal(38,9)) AS {c}" for c in MONEY_COLUMNS[:7]),
         labels=" ".join(f"WHEN {code} THEN '{label}'" for code, label in PAYMENT_LABELS.items()),
         payment_label=spec.payment_desc_name, keys=", ".join(spec.dedup_keys),
-        order=", ".join(f"{c} ASC NULLS LAST" for c in [*spec.tiebreak, "source_file", "load_id"]),
+        order=", ".join(f"{c} ASC NULLS LAST" for c in spec.tiebreak),
         current=CURRENT_ROWS.format(hint=hint, trips=folder(TRIP_TABLES[spec.name]),
                                     landed=folder("landed_files")))
 
 
 def publish(tables: Tables, spec: ServiceSpec, limit: int | None = None,
-            database: str | None = None) -> str:
+            database: str | None = None, by_time: bool = False) -> str:
     """Create or replace the service's staging view, of all rows or of those with the ``limit``
     smallest trip ids; returns its name.
 
+    ``by_time`` gives its rows in ranges of pickup times, ready to be stored by month.
     The view ends with the session, or, if a ``database`` is named, stays in the catalog.
     """
     name, kind = f"stg_{spec.name}_tripdata", "TEMPORARY VIEW"
@@ -65,5 +70,5 @@ def publish(tables: Tables, spec: ServiceSpec, limit: int | None = None,
         name, kind = f"{database}.{name}", "VIEW"
     cap = f" ORDER BY tripid LIMIT {limit}" if limit else ""
     tables.spark.sql(f"CREATE OR REPLACE {kind} {name} AS "
-                     f"SELECT * FROM ({staging_sql(tables, spec)}){cap}")
+                     f"SELECT * FROM ({staging_sql(tables, spec, by_time)}){cap}")
     return name

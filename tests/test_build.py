@@ -61,3 +61,13 @@ def test_dev_build_caps_staging(spark, root_small):
     rows = {(r.table_name, r.column_name, r.check_name): r.failures
             for r in report.collect()}
     assert rows[("staged_green", "tripid", "not_null")] == 0
+
+
+def test_staging_by_time_stores_the_fact_without_a_second_shuffle(spark, root_small, monkeypatch):
+    monkeypatch.setattr(staging_views, "ROWS_PER_RANGE", 100)
+    tables = Tables(spark, root_small)
+    staged = spark.table(staging_views.publish(tables, staging.YELLOW, by_time=True))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(tpep_pickup_datetime" in plan
+    assert "hashpartitioning(VendorID" not in plan
+    assert staged.exceptAll(staging.stage_yellow(tables)).isEmpty()
