@@ -1,7 +1,8 @@
 """A lasting staging view shows each load as it lands, and the log says what the load did."""
 
 import tempfile
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 from farebox.plans import landing_effects, staging, staging_views
 from farebox.sources.tables import Tables
@@ -31,3 +32,18 @@ def test_a_shorter_reload_shows_as_lost_trips(spark, root_small):
     got = log.effects(files).orderBy("load_id").collect()
     assert [(r.load_id, r.staged_rows, r.staged_total_amount, r.rows_added) for r in got] == [
         (1, 3, 60, 3), (2, 4, 100, 1), (3, 2, 50, -2)]
+
+
+def test_a_landing_reads_only_the_months_it_touches(spark):
+    columns = "tripid string, pickup_datetime timestamp_ntz, total_amount decimal(38,9)"
+    view = lambda rows: spark.createDataFrame(rows, columns).createOrReplaceTempView("noted_trips")
+    log = landing_effects.LandingLog(spark, "noted_trips", "green")
+    view([("a", datetime(2020, 1, 31, 23), Decimal(1)), ("b", None, Decimal(2))])
+    log.note(1, {date(2020, 1, 1), None})
+    # February lands; the made-up change to January must not be read again.
+    view([("c", datetime(2020, 2, 1), Decimal(4)), ("d", datetime(2020, 1, 1), Decimal(64))])
+    log.note(2, {date(2020, 2, 1)})
+    files = spark.createDataFrame([(i, JAN, datetime(2021, 1, i)) for i in (1, 2)],
+                                  "load_id long, source_file string, landed_at timestamp")
+    got = log.effects(files).orderBy("load_id").collect()
+    assert [(r.staged_rows, r.staged_total_amount, r.rows_added) for r in got] == [(2, 3, 2), (3, 7, 1)]
