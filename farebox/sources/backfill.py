@@ -8,11 +8,14 @@ runs the backfill delivers the report and then calls ``raise_on_gaps``, which fa
 every missing file.
 
 ``continue_backfill`` lands month by month and records each finished one, so that a stopped
-backfill goes on where it was.
+backfill goes on where it was. The trips are read once to sort them by month, however many
+months there are.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,16 +98,36 @@ def _months_committed(spark: SparkSession, root: str) -> dict[str | None, int]:
 
 def _commit(spark: SparkSession, root: str, period: str | None, run: int) -> None:
     """Add one line to the record: a month that is complete, or (None) a run that starts."""
-    (spark.createDataFrame([(period, run)], COMMIT).coalesce(1)
+    (spark.range(1).coalesce(1).select(F.lit(period).cast("string").alias("period"),
+                                       F.lit(run).cast("int").alias("run"))
      .write.mode("append").parquet(f"{root}/commits"))
 
 
+def _sort_by_month(tables: Tables, service: str, months: list[str], folder: str) -> set[str]:
+    """Write the current rows of a service's monthly files to ``<folder>/period=<month>``.
+
+    Returns the months that have any.
+    """
+    names = [f"{service}_tripdata_{month}.csv.gz" for month in months]
+    trips = tables.trips(service).where(F.col("source_file").isin(names))
+    # One row per expected file, so the list is bounded by the calendar.
+    loads = [(file_name, load) for file_name, load, _ in latest_loads(trips, tables.landed).collect()]
+    if not loads:
+        return set()
+    latest = tables.spark.createDataFrame(loads, "file_name string, latest bigint")
+    rows = trips.join(F.broadcast(latest), (F.col("source_file") == F.col("file_name"))
+                      & F.col("load_id").eqNullSafe(F.col("latest")), "left_semi")
+    (lake_io.typed(rows, service).withColumn("period", file_period("source_file"))
+     .hint("rebalance", "period").write.partitionBy("period").parquet(folder))
+    return {month for month, name in zip(months, names) if name in dict(loads)}
+
+
 def continue_backfill(tables: Tables, root: str, first_month: str = "2019-01",
                       last_month: str = "2021-07", services=SERVICES) -> DataFrame:
     """Land the months not yet committed, in calendar order, and return ``landed_by_run``.
 
     The lake is ``<root>/lake``; ``<root>/commits`` records every month whose files are all in
-    it. A run that was stopped is continued by calling this again: committed months keep their
+    it, and ``<root>/waiting`` keeps each run's rows sorted by month. A run that was stopped is continued by calling this again: committed months keep their
     files, the month it was stopped in is written anew, and once all are committed a further
     run writes nothing. Missing files hold nothing up.
     """
@@ -116,20 +139,20 @@ def continue_backfill(tables: Tables, root: str, first_month: str = "2019-01",
         return landed_by_run(spark, root)
     run = max(done.values(), default=0) + 1
     _commit(spark, root, None, run)
-    # One row per expected file, so the list is bounded by the calendar. Its names and load ids
-    # are constants in each month's filter, which lets the scan skip other files' row groups.
-    loads = {s: {file_name: load for file_name, load, _ in latest_loads(
-                 tables.trips(s).where(file_period("source_file").between(months[0], months[-1])),
-                 tables.landed).collect()} for s in services}
-    for month in months:
-        for s in services:
-            file_name = f"{s}_tripdata_{month}.csv.gz"
-            if file_name in loads[s]:
-                rows = tables.trips(s).where((F.col("source_file") == file_name)
-                                             & F.col("load_id").eqNullSafe(loads[s][file_name]))
-                lake_io.write_lake(lake_io.with_file_partitions(lake_io.typed(rows, s)),
-                                   f"{root}/lake")
-        _commit(spark, root, month, run)
+    waiting = {s: f"{root}/waiting/run={run}/{s}" for s in services}
+
+    def land(service: str, month: str) -> None:
+        rows = (spark.read.schema(lake_io.raw_schema(service))
+                .parquet(f"{waiting[service]}/period={month}"))
+        lake_io.write_lake(lake_io.with_file_partitions(rows), f"{root}/lake", arranged=True)
+
+    with ThreadPoolExecutor(len(services)) as side_by_side:
+        present = dict(zip(services, side_by_side.map(
+            lambda s: _sort_by_month(tables, s, months, waiting[s]), services)))
+        for month in months:
+            list(side_by_side.map(lambda s: land(s, month),
+                                  [s for s in services if month in present[s]]))
+            _commit(spark, root, month, run)
     return landed_by_run(spark, root)
 
 

@@ -55,6 +55,11 @@ def typed(df: DataFrame, service: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in RAW_TYPES[service] + LINEAGE_TYPES])
 
 
+def raw_schema(service: str) -> str:
+    """The schema of ``typed`` rows of a service."""
+    return ", ".join(f"{c} {t}" for c, t in RAW_TYPES[service] + LINEAGE_TYPES)
+
+
 def with_file_partitions(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Add ``taxitype``, ``year`` and ``month`` read from each row's file name."""
     return (df.withColumn("taxitype", file_service(file_col))
@@ -68,14 +73,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def write_lake(rows: DataFrame, lake_root: str) -> None:
+def write_lake(rows: DataFrame, lake_root: str, arranged: bool = False) -> None:
     """Write rows (with partition columns) replacing only the months they cover.
 
     Rows are rebalanced on the partition columns first, so a month becomes a few
     right-sized files (a large month split over several tasks) rather than one small
-    file per scan task.
+    file per scan task, unless they are ``arranged`` in such files already.
     """
-    (rows.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS)
+    if not arranged:
+        rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+    (rows.sortWithinPartitions(*PARTITION_COLUMNS)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")

@@ -63,3 +63,13 @@ def test_no_file_in_the_window(spark, tables):
     root = tempfile.mkdtemp(prefix="backfill-")
     out = backfill.continue_backfill(tables, root, "2018-01", "2018-02", services=("green",))
     assert out.where(F.lit(True)).count() == 0
+
+
+def test_the_trips_are_read_as_often_for_many_months_as_for_one(spark, tables, monkeypatch):
+    reads = []
+    trips = Tables.trips
+    monkeypatch.setattr(Tables, "trips", lambda self, service: reads.append(service) or trips(self, service))
+    for last in ("2020-01", "2020-04"):
+        reads.append(last)
+        run(tables, tempfile.mkdtemp(prefix="backfill-"), last)
+    assert reads == ["2020-01", "green", "2020-04", "green"]
