@@ -25,7 +25,7 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,15 +222,17 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     """Add ``ids`` (array of int) and ``decoded``, the ids decoded again, to every row."""
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_encoder(shared.value)
         for batch in texts:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                ids = [x.view(np.int32) for x in encoder.encode(batch[at:at + TEXTS_AT_ONCE].tolist())]
+                ids = [x.view(np.int32) for x in encoder.encode(batch.slice(at, TEXTS_AT_ONCE).to_pylist())]
                 decoded = encoder.tokenizer.decode_batch([x.tolist() for x in ids],
                                                          skip_special_tokens=False)
-                yield pd.DataFrame({"ids": ids, "decoded": decoded})
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                    ["ids", "decoded"])
 
     return (docs.withColumn("_bpe", encode(F.col(text_col).cast("string")))
             .withColumns({"ids": F.col("_bpe.ids"), "decoded": F.col("_bpe.decoded")})

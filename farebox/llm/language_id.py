@@ -8,7 +8,8 @@ that are known. The highest total per language decides; its share of the likelih
 languages is the confidence, close to 1 for any text of some length.
 
 The model has at most ``max_words`` words a language, so it may be sent to every task whatever the
-size of the corpus.
+size of the corpus. A task holds one text at a time as a Python string and the scores of about
+50,000 words seen lately.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0, and so is
 every text when no labelled document exists; repeated rows are judged one by one; ties go
@@ -21,9 +22,10 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ UNKNOWN = "und"
 SAMPLE_DOCS = 2000
 MAX_WORDS = 20_000
 LONGEST = 4
-CACHED_WORDS = 400_000
+CACHED_WORDS = 50_000
 
 
 @dataclass
@@ -97,49 +99,50 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
 
 class Scorer:
-    """Scores texts with a model; keeps the rows of words seen lately."""
+    """Scores texts with a model; keeps the scores of words seen lately."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.rows: dict[str, int] = {}
-        self.table = np.empty((0, len(model.languages)))
+        # the last row stands for tokens that have no letter or no known letter group
+        self.scores = np.concatenate([model.scores, np.zeros((1, len(model.languages)))])
         self.clear()
 
     def clear(self) -> None:
-        self.rows = {}
+        self.rows: dict[str, int] = {}
         self.table = np.zeros((1024, len(self.model.languages)))
 
-    def word_score(self, token: str) -> np.ndarray:
-        """Scores of the letters in a token; zero when it has none."""
-        word = "".join(filter(str.isalpha, token))
-        if not word:
-            return np.zeros(len(self.model.languages))
-        row = self.model.word_rows.get(word)
-        if row is not None:
-            return self.model.scores[row]
-        for size in range(LONGEST, 0, -1):
-            known = [r for r in map(self.model.group_rows.get, letter_groups(word, size))
-                     if r is not None]
-            if known:
-                return self.model.scores[known].mean(axis=0)
-        return np.zeros(len(self.model.languages))
-
-    def add(self, token: str) -> int:
-        row = self.rows[token] = len(self.rows)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.word_score(token)
-        return row
+    def known_parts(self, token: str) -> list[int]:
+        """The rows of ``scores`` whose mean is the token's score."""
+        word = token if token.isalpha() else "".join(filter(str.isalpha, token))
+        if (row := self.model.word_rows.get(word)) is not None:
+            return [row]
+        known = self.model.group_rows
+        for size in range(min(LONGEST, len(word) + 2), 0, -1):
+            if found := [known[g] for g in letter_groups(word, size) if g in known]:
+                return found
+        return [len(self.scores) - 1]
+
+    def learn(self, tokens: set[str]) -> None:
+        """Score the words not seen lately, all of a text at once."""
+        parts = [self.known_parts(t) for t in tokens]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        sums = np.add.reduceat(self.scores[list(chain.from_iterable(parts))], np.cumsum(sizes) - sizes)
+        start = len(self.rows)
+        self.rows.update(zip(tokens, range(start, start + len(tokens))))
+        if len(self.rows) > len(self.table):
+            more = max(len(self.table), len(tokens))
+            self.table = np.concatenate([self.table, np.zeros((more, self.table.shape[1]))])
+        self.table[start:len(self.rows)] = sums / sizes[:, None]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if text is None or next(filter(str.isalpha, text), None) is None:
             return UNKNOWN, 0.0
         if len(self.rows) > CACHED_WORDS:
             self.clear()
-        known = self.rows.get
-        rows = [row if (row := known(t)) is not None else self.add(t)
-                for t in text.lower().split()]
-        total = self.table[rows].sum(axis=0)
+        tokens = text.lower().split()
+        if new := set(tokens).difference(self.rows):
+            self.learn(new)
+        total = self.table[list(map(self.rows.__getitem__, tokens))].sum(axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -150,12 +153,14 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(sent.value)
         for batch in texts:
-            yield pd.DataFrame([scorer.predict(t) for t in batch],
-                               columns=["lang_pred", "score"])
+            found = [scorer.predict(t.as_py()) for t in batch]
+            yield pa.StructArray.from_arrays(
+                [pa.array([lang for lang, _ in found], pa.string()),
+                 pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
 
     return (docs.withColumn("_language", predict(F.col(text_col).cast("string")))
             .withColumns({"lang_pred": F.col("_language.lang_pred"),

@@ -68,3 +68,12 @@ def test_scores_match_a_plain_dictionary(spark):
         lang, score = lid.Scorer(model).predict(text)
         assert lang == best
         assert score == pytest.approx(1 / sum(math.exp(t - total[best]) for t in total.values()))
+
+
+def test_few_words_are_held(spark):
+    """New words in every text do not pile up, and forgetting them changes no score."""
+    model = lid.train(labelled(spark, 10, 1))
+    scorer, texts = lid.Scorer(model), [" ".join(f"b{i}u{j}" for j in range(1000)) for i in range(120)]
+    found = [scorer.predict(t) for t in texts]
+    assert len(scorer.rows) <= 51_000
+    assert found[-1] == lid.Scorer(model).predict(texts[-1])
