@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import broadcast_if_small
@@ -119,9 +119,9 @@ def prefix_length(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def parity(found: np.ndarray) -> np.ndarray:
-    """Whether each of 512 cells, dealt by the hashes' last bits, holds an odd number of them."""
-    cells = np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1
+def parity(found: np.ndarray, n_cells: int = 512) -> np.ndarray:
+    """Whether each cell, dealt by the hashes' last bits, holds an odd number of them."""
+    cells = np.bincount((found & np.uint64(n_cells - 1)).astype(np.int64), minlength=n_cells) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
@@ -189,19 +189,23 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """``(key, shingles)`` of the given members, read from the text of one document each."""
+    """``(key, n, cells, shingles)`` of the given members, read from the text of one document each:
+    the number of shingles, their parity in one to two cells a shingle, and the whole set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [x.view(np.int64) for x in shingle_sets(batch["text"].to_pylist(), size)]
+            found = list(shingle_sets(batch["text"].to_pylist(), size))
+            cells = [parity(x, max(64, 1 << len(x).bit_length())) for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
+                [batch["key"], pa.array(map(len, found), pa.int64()), pa.array(cells, pa.list_(pa.int64())),
+                 pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))],
+                ["key", "n", "cells", "shingles"])
 
     wanted = broadcast_if_small(members.select("key", F.col("id").alias("its_id"),
                                                F.col("text_hash").alias("its_hash")))
     return (docs.join(wanted, (F.col("text_hash") == F.col("its_hash"))
                       & F.col("id").eqNullSafe(F.col("its_id"))).select("key", "text")
-            .mapInArrow(sets, "key bigint, shingles array<bigint>").dropDuplicates(["key"]))
+            .mapInArrow(sets, "key bigint, n bigint, cells array<bigint>, shingles array<bigint>").dropDuplicates(["key"]))
 
 
 def enough(shared: Column, n: Column, m: Column, percent: int) -> Column:
@@ -224,8 +228,35 @@ def may_link(percent: int) -> Column:
         sketches_allow(n, F.col("sketch"), m, F.col("other.sketch"), percent), F.lit(True))
 
 
+def cells_allow(a: str, b: str, percent: int) -> Column:
+    """Whether the sets of ``a`` and ``b`` can share enough, by the parity of their cells.
+
+    Sets that may link have equally many cells or one has twice as many, whose halves add up to
+    the cells of the other.
+    """
+    fewer = F.least(F.size(f"{a}.cells"), F.size(f"{b}.cells"))
+
+    def folded(cells: Column) -> Column:
+        halves = F.zip_with(F.slice(cells, 1, fewer), F.slice(cells, fewer + 1, fewer),
+                            lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(cells) == fewer, cells).when(F.size(cells) == 2 * fewer, halves)
+
+    differ = F.aggregate(
+        F.zip_with(folded(F.col(f"{a}.cells")), folded(F.col(f"{b}.cells")),
+                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return F.coalesce(enough((n + m - differ) / 2, n, m, percent), F.lit(True))
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets overlap enough."""
+    """The pairs ``(a, b)`` whose whole sets overlap enough.
+
+    A set moves with each of its pairs, so pairs are first compared by cells, a small part of it.
+    """
+    cells_a, cells_b = (sets.select(F.col("key").alias(c), F.struct("n", "cells").alias(f"cells_{c}"))
+                        for c in "ab")
+    pairs = (pairs.join(cells_a, "a").join(cells_b, "b")
+             .where(cells_allow("cells_a", "cells_b", percent)).select("a", "b"))
     left, right = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -257,8 +288,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     alone = (F.min("whole") == F.max("whole")) & F.bool_or("crowded")
     sketch = F.when(alone, F.any_value("sketch")).alias("sketch")
     groups = saved(filled.groupBy("alike").agg(
-        F.min("row").alias("group"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"),
-        (F.min("whole") < F.max("whole")).alias("several"), sketch), "groups")
+        F.min("row").alias("group"), F.any_value("n").alias("n"), (F.min("whole") < F.max("whole"))
+        .alias("several"), sketch), "groups")
     grouped = saved(members.join(groups.select("alike", "group"), "alike")
                     .select("key", "group", "id", "text_hash", "n", "sketch"), "grouped")
 
@@ -284,11 +315,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                         F.count("*").alias("parts")).where("parts > 1").select("shingle", "largest"))
         return parts, saved(apart.join(largest, "shingle"), f"apart-{name}")
 
-    places = groups.select("group", "n", "sketch", "several", F.posexplode("prefix").alias("place", "shingle"))
-    # members of one group meet at its first shingle, also if no other group has it
-    common = (places.groupBy("shingle").agg(F.count("*").alias("count"), F.bool_or(
-        F.col("several") & (F.col("place") == 0)).alias("inside")).where("count > 1 or inside").select("shingle"))
-    meeting = saved(places.drop("several").join(common, "shingle"), "meeting")
+    # Prefixes are most of the data: they move once to their groups and once to their shingles.
+    # Members of one group meet at its first shingle, also if no other group has it.
+    same = Window.partitionBy("shingle")
+    inside = F.max(F.col("several") & (F.col("place") == 0)).over(same)
+    prefix = rows.select(F.col("row").alias("group"), "prefix")
+    meeting = saved(groups.drop("alike").join(prefix, "group")
+                    .select("group", "n", "sketch", "several", F.posexplode("prefix").alias("place", "shingle"))
+                    .withColumns({"count": F.count("*").over(same), "inside": inside})
+                    .where("count > 1 or inside").select("shingle", "group", "n", "sketch", "place"), "meeting")
     alone = meeting.groupBy("group", "n").count().select(
         "group", (F.col("n") * (100 - percent) / 100 - F.col("count")).alias("alone"))
     side = F.struct("group", "n", "place", "sketch")

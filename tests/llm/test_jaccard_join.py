@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.llm import jaccard_join as j
 
@@ -66,6 +67,25 @@ def test_links_within_a_group_that_shares_its_first_shingles_with_no_other(spark
     assert got == {0: 0, 1: 0, 2: 2, 3: 2}
 
 
+def test_cells_rule_out_long_sets_but_no_link(spark):
+    """Sets of 900 to 1,100 shingles, on both sides of a change in the number of cells."""
+    rng = random.Random(5)
+    base = [rng.getrandbits(64) for _ in range(1100)]
+    sets = [base[:1000], base[:1100], base[60:1060], base[400:1300] + [rng.getrandbits(64) for _ in range(300)]]
+    rows = []
+    for key, found in enumerate(sets):
+        found = j.np.unique(j.np.array(found, j.np.uint64))
+        cells = j.parity(found, 1 << len(found).bit_length())
+        rows.append((key, len(found), cells.tolist(), found.view(j.np.int64).tolist()))
+    both = spark.createDataFrame(rows, "key long, n long, cells array<long>, shingles array<long>")
+    struct = F.struct("n", "cells")
+    pairs = both.select(F.col("key").alias("a"), struct.alias("x")).join(
+        both.select(F.col("key").alias("b"), struct.alias("y")), F.col("a") < F.col("b"))
+    allowed = {(r.a, r.b) for r in pairs.where(j.cells_allow("x", "y", j.PERCENT)).collect()}
+    assert allowed == {(0, 1), (0, 2), (1, 2)}
+    assert {tuple(r) for r in j.linked(pairs.select("a", "b"), both, j.PERCENT).collect()} == allowed
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = odd_docs.collect()
     want = plain_components({r.doc_id: r.text for r in rows if r.doc_id is not None})
